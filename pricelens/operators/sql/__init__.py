@@ -41,6 +41,26 @@ _PARTS = {
     "rank_volatility": _WEEKLY + ("vol_cte",),
 }
 
+_SEL = _BASE + ("selection_view_cte",)
+_SELW = _SEL + ("selection_weekly_cte",)
+_PARTS.update({
+    "selection_summaries": _SEL,
+    "selection_region_means": _SEL,
+    "selection_region_extremes": _SEL,
+    "selection_weekly_series": _SELW,
+    "selection_direction_reports": _SELW,
+    "selection_volatility_reports": _SELW + ("selection_volatility_cte",),
+    "selection_most_volatile_region": _SELW + ("selection_volatility_cte",),
+    "weekly_means_by_egg_type": _BASE + ("by_dimension_cte",),
+    "weekly_means_by_market": _BASE + ("by_dimension_cte",),
+    "direction_by_egg_type": _BASE + ("by_dimension_cte",),
+    "direction_by_market": _BASE + ("by_dimension_cte",),
+    "volatility_by_egg_type": _BASE + ("by_dimension_cte",),
+    "volatility_by_market": _BASE + ("by_dimension_cte",),
+    "region_means_by_window": _BASE + ("window_view_cte",),
+    "direction_by_window": _BASE + ("window_view_cte",),
+})
+
 _FINAL = {"volatility_report": "baseline_volatility_levels"}
 
 
