@@ -61,6 +61,16 @@ _PARTS.update({
     "direction_by_window": _BASE + ("window_view_cte",),
 })
 
+_PARTS.update({name: _BASE for name in (
+    "latest_sheet_deliveries", "read_sheet_lines", "drop_embedded_header", "parse_sheet_dates",
+    "parse_numeric_cells", "normalize_text_cells", "price_scale_decision", "quarantine_rejected_lines",
+    "sheet_load_report", "header_drop_audit", "date_format_audit", "price_scale_audit", "unit_mismatch_rows",
+    "value_case_variants", "duplicate_observations", "sheet_delivery_lag", "redelivery_changes",
+    "volatility_history",
+)})
+_PARTS["saved_selection_check"] = _SEL
+_PARTS["direction_signal_hit_rate"] = _WEEKLY
+
 _FINAL = {"volatility_report": "baseline_volatility_levels"}
 
 
