@@ -151,7 +151,12 @@ def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] =
     (the selling-price cell as written), ``file_path``, ``received_at`` and
     the sheet ``width``.
     """
-    deliveries = latest_sheet_deliveries(sheets, lines)
+    return staged_from_deliveries(latest_sheet_deliveries(sheets, lines), tokens, fmt)
+
+
+def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
+                           fmt: str | None = None) -> DataFrame:
+    """:func:`staged_lines` for lines already resolved to current deliveries, one copy each."""
     flagged = (
         sheet_lines_with_flags(deliveries)
         .where(F.col("is_data") | (F.col("line_no") == 0))

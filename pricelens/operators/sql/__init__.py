@@ -71,7 +71,24 @@ _PARTS.update({name: _BASE for name in (
 _PARTS["saved_selection_check"] = _SEL
 _PARTS["direction_signal_hit_rate"] = _WEEKLY
 
+# Streaming queries end in the same tables as their batch counterparts.
+_STREAM_SAME_AS = {
+    "stream_clean_price_sheets": "clean_price_sheets",
+    "stream_weekly_means": "weekly_means",
+    "stream_direction_report": "direction_report",
+    "stream_volatility_report": "volatility_report",
+    "stream_region_means": "region_means",
+    "stream_selection_direction_reports": "selection_direction_reports",
+    "stream_filter_options": "dashboard_filter_options",
+    "ingest_new_sheets": "clean_price_sheets",
+}
+for _name, _same in _STREAM_SAME_AS.items():
+    _PARTS[_name] = _PARTS[_same]
+_PARTS["stream_late_lines"] = _BASE
+
 _FINAL = {"volatility_report": "baseline_volatility_levels"}
+_FINAL.update({k: v for k, v in _STREAM_SAME_AS.items()})
+_FINAL["stream_volatility_report"] = "baseline_volatility_levels"
 
 
 def names() -> list[str]:

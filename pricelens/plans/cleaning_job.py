@@ -38,7 +38,7 @@ class CleaningOutputs:
         return storage.read_current(spark, self.path(name))
 
 
-def quarantine(staged: DataFrame, factor) -> DataFrame:
+def quarantine(staged: DataFrame, factor, keep: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of current sheets that give no observation, with the first reason that applies."""
     data = staged.where(F.col("status") != "header")
     no_price = (F.col("status") == "ok") & (F.col("selling_price_vnd") * factor).isNull()
@@ -49,7 +49,7 @@ def quarantine(staged: DataFrame, factor) -> DataFrame:
     )
     return (
         data.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        .select("sheet_id", "line_no", "reason", "raw_price", "cells")
+        .select("sheet_id", "line_no", "reason", "raw_price", "cells", *keep)
     )
 
 

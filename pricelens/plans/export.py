@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.plans import storage
+
 _LOCAL_BITS = 33
 
 
 def observations_by_date(obs: DataFrame) -> DataFrame:
+    storage.workspace(obs.sparkSession)
     order = [F.col("date").asc_nulls_last(), F.col("sheet_id").asc(), F.col("line_no").asc()]
     cols = ["sheet_id", "line_no", "date", "region", "market", "egg_type", "price_vnd"]
     tagged = (

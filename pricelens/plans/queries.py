@@ -351,3 +351,30 @@ def sheet_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = catalog.tables(spark, tables_dir)
     return audits.redelivery_changes(t.sheets, t.lines)
+
+
+# -- incremental load -----------------------------------------------------------------
+
+INGEST_RUNS = 4
+
+
+def ingest_new_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the deliveries in several runs with increasing cutoffs; return the final observations.
+
+    The cutoffs split the span of received_at evenly; the last is the latest
+    receipt, so the result equals the full cleaning job.  The final cutoff is
+    applied twice to show that a repeated run leaves the table unchanged.
+    """
+    from pricelens.streaming.jobs import ingest_until
+
+    t = catalog.tables(spark, tables_dir)
+    span = t.sheets.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    root = f"{storage.new_run_dir(spark, 'ingest')}/state"
+    if span["hi"] is None:
+        return ingest_until(spark, root, t.sheets, t.lines, "1970-01-01 00:00:00").observations()
+    step = (span["hi"] - span["lo"]) / INGEST_RUNS
+    cutoffs = [span["lo"] + step * i for i in range(1, INGEST_RUNS)] + [span["hi"], span["hi"]]
+    view = None
+    for cutoff in cutoffs:
+        view = ingest_until(spark, root, t.sheets, t.lines, cutoff)
+    return view.observations()

@@ -1,0 +1,150 @@
+"""Fold one batch of sheet deliveries into the bucketed observation state.
+
+A delivery row is one line of one delivered sheet:
+``sheet_id, file_path, received_at, line_no, cells``.  For the buckets the
+batch touches, the earlier lines and the new ones are resolved to each file
+path's latest delivery and cleaned again (cleaning is per sheet, and a bucket
+holds whole files).  The price-scale decision is recombined from per-bucket
+statistics, so untouched buckets are not read; only when the decision itself
+changes are all buckets re-priced.  Partial aggregates written per bucket
+(weekly sums, region sums, dimension values, per-sheet dates) let the reports
+be refreshed from small tables.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricelens.functions.dates import week_end
+from pricelens.operators.cleaning import (
+    KVND_FACTOR, KVND_MEDIAN_THRESHOLD, OBSERVATION_COLUMNS, staged_from_deliveries,
+)
+from pricelens.operators.selection import DIMENSIONS
+from pricelens.plans import storage
+from pricelens.plans.cleaning_job import quarantine
+from pricelens.sources.deliveries import latest_sheet_deliveries
+from pricelens.streaming.state import BucketState, Manifest
+
+DELIVERY_COLUMNS = ("sheet_id", "file_path", "received_at", "line_no", "cells")
+DELIVERY_SCHEMA = ("sheet_id bigint, file_path string, received_at timestamp_ntz, line_no int, "
+                   "cells array<string>")
+OBSERVATION_SCHEMA = (
+    "sheet_id bigint, line_no int, blank string, date timestamp_ntz, unit string, buying_price_vnd double, "
+    "selling_price_vnd double, quantity_sold double, market string, region string, egg_type string, "
+    "feed_cost_vnd double, buyer_type string, weather string, event_impact string, source string, "
+    "notes string, extra string, extras array<string>, price_vnd double"
+)
+QUARANTINE_SCHEMA = "sheet_id bigint, line_no int, reason string, raw_price string, cells array<string>"
+WEEKLY_PARTS_SCHEMA = "region string, week_end date, n bigint, s double"
+REGION_PARTS_SCHEMA = "region string, n bigint, s double"
+OPTION_PARTS_SCHEMA = "dimension string, value string, n bigint"
+SHEET_PARTS_SCHEMA = "sheet_id bigint, received_at timestamp_ntz, max_date timestamp_ntz"
+
+
+def bucket_of(file_path, n_buckets: int):
+    return F.pmod(F.xxhash64(file_path), F.lit(n_buckets)).cast("int")
+
+
+def _decide(stats: dict[str, dict]) -> tuple[bool | None, float | None]:
+    n = sum(s.get("n", 0) for s in stats.values())
+    k = sum(s.get("k", 0) for s in stats.values())
+    los = [s["lo"] for s in stats.values() if s.get("lo") is not None]
+    his = [s["hi"] for s in stats.values() if s.get("hi") is not None]
+    if n == 0:
+        return None, None
+    if 2 * k > n:
+        scaled = True
+    elif 2 * k == n:
+        scaled = (max(los) + min(his)) / 2 < KVND_MEDIAN_THRESHOLD
+    else:
+        scaled = False
+    return scaled, (KVND_FACTOR if scaled else 1.0)
+
+
+def _write_buckets(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+
+
+def _bucket_path(spark, path: str, b: int) -> str | None:
+    full = f"{path}/_bucket={b}"
+    fs, p, _ = storage._fs(spark, full)
+    return full if fs.exists(p) else None
+
+
+def apply_deliveries(state: BucketState, deliveries: DataFrame, batch_key: str) -> Manifest:
+    """Apply one batch; returns the committed manifest (the existing one if already applied)."""
+    spark = state.spark
+    man = state.latest()
+    if man.batch_key == batch_key:
+        return man
+    nb = man.n_buckets
+    incoming = deliveries.select(*DELIVERY_COLUMNS).withColumn("_bucket", bucket_of(F.col("file_path"), nb))
+    touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
+    buckets = {k: dict(v) for k, v in man.buckets.items()}
+    vdir = state.version_dir(batch_key.replace(":", "").replace(" ", "T"), uuid.uuid4().hex[:8])
+
+    if touched:
+        prior = state.read(man, "lines", DELIVERY_SCHEMA, set(touched))
+        merged = prior.unionByName(incoming.drop("_bucket"))
+        sheets = merged.select("sheet_id", "file_path", "received_at").distinct()
+        current = latest_sheet_deliveries(sheets, merged.select("sheet_id", "line_no", "cells"))
+        _write_buckets(current.withColumn("_bucket", bucket_of(F.col("file_path"), nb)), f"{vdir}/lines")
+        new_lines = spark.read.parquet(f"{vdir}/lines").drop("_bucket")
+        staged = staged_from_deliveries(new_lines)
+        _write_buckets(staged.withColumn("_bucket", bucket_of(F.col("file_path"), nb)), f"{vdir}/staged")
+        new_staged = spark.read.parquet(f"{vdir}/staged")
+        x = F.col("selling_price_vnd")
+        below = x < F.lit(KVND_MEDIAN_THRESHOLD)
+        rows = new_staged.where(F.col("status") == "ok").groupBy("_bucket").agg(
+            F.count(x).alias("n"), F.count(F.when(below, x)).alias("k"),
+            F.max(F.when(below, x)).alias("lo"), F.min(F.when(~below, x)).alias("hi"),
+        ).collect()
+        fresh = {int(r["_bucket"]): r.asDict() for r in rows}
+        for b in touched:
+            r = fresh.get(b, {})
+            buckets[str(b)] = {
+                "tables": {"lines": _bucket_path(spark, f"{vdir}/lines", b),
+                           "staged": _bucket_path(spark, f"{vdir}/staged", b)},
+                "n": int(r.get("n") or 0), "k": int(r.get("k") or 0), "lo": r.get("lo"), "hi": r.get("hi"),
+            }
+
+    scaled, factor = _decide(buckets)
+    rebuild = set(touched) if factor == man.factor else {int(b) for b in buckets}
+    if rebuild:
+        staged_paths = [buckets[str(b)]["tables"]["staged"] for b in sorted(rebuild)
+                        if buckets[str(b)]["tables"].get("staged")]
+        if staged_paths:
+            _derive(spark, spark.read.parquet(*staged_paths), factor, nb, f"{vdir}/derived")
+        for b in rebuild:
+            for t in ("observations", "quarantine", "weekly_parts", "region_parts", "option_parts", "sheet_parts"):
+                buckets[str(b)]["tables"][t] = (
+                    _bucket_path(spark, f"{vdir}/derived/{t}", b) if staged_paths else None)
+
+    new = Manifest(man.seq + 1, batch_key, nb, factor, scaled, buckets)
+    state.commit(new)
+    return new
+
+
+def _derive(spark, staged: DataFrame, factor: float | None, nb: int, out: str) -> None:
+    """Write observations, quarantine and partial aggregates for the given staged buckets."""
+    f = F.lit(factor).cast("double")
+    staged = staged.withColumn("_bucket", bucket_of(F.col("file_path"), nb))
+    typed = staged.where(F.col("status") == "ok")
+    obs = typed.withColumn("price_vnd", F.col("selling_price_vnd") * f).where(F.col("price_vnd").isNotNull())
+    _write_buckets(obs.select(*OBSERVATION_COLUMNS, "_bucket"), f"{out}/observations")
+    o = spark.read.parquet(f"{out}/observations")
+    _write_buckets(quarantine(staged, f, keep=("_bucket",)), f"{out}/quarantine")
+    dated = o.where(F.col("date").isNotNull() & F.col("region").isNotNull())
+    _write_buckets(dated.groupBy("_bucket", "region", week_end(F.col("date")).alias("week_end"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price_vnd").alias("s")), f"{out}/weekly_parts")
+    _write_buckets(o.where(F.col("region").isNotNull()).groupBy("_bucket", "region")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price_vnd").alias("s")), f"{out}/region_parts")
+    stacked = o.select("_bucket", *DIMENSIONS).unpivot(["_bucket"], list(DIMENSIONS), "dimension", "value")
+    _write_buckets(stacked.where(F.col("value").isNotNull()).groupBy("_bucket", "dimension", "value")
+                   .agg(F.count(F.lit(1)).alias("n")), f"{out}/option_parts")
+    sheets = staged.groupBy("_bucket", "sheet_id").agg(F.first("received_at").alias("received_at"))
+    dates = o.groupBy("sheet_id").agg(F.max("date").alias("max_date"))
+    _write_buckets(sheets.join(dates, "sheet_id", "left"), f"{out}/sheet_parts")

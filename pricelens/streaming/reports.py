@@ -1,0 +1,121 @@
+"""Reports refreshed from the bucketed state after each applied batch.
+
+Weekly means, region means and the drop-down values are re-reduced from the
+small per-bucket partial aggregates; direction and volatility follow from
+the weekly table.  Per-selection directions and late rows read the state's
+observations.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricelens.operators.trend import direction_from_weekly
+from pricelens.plans import storage
+from pricelens.operators.volatility import label_volatility, volatility_stats
+from pricelens.plans.selections import SelectionReports
+from pricelens.streaming.apply import (
+    OBSERVATION_SCHEMA, OPTION_PARTS_SCHEMA, QUARANTINE_SCHEMA, REGION_PARTS_SCHEMA, SHEET_PARTS_SCHEMA,
+    WEEKLY_PARTS_SCHEMA,
+)
+from pricelens.streaming.state import BucketState, Manifest
+
+LATE_ALLOWED_DAYS = 14
+
+
+class StateView:
+    """Tables of one committed manifest."""
+
+    def __init__(self, state: BucketState, manifest: Manifest):
+        self.state = state
+        self.manifest = manifest
+
+    def observations(self) -> DataFrame:
+        return self.state.read(self.manifest, "observations", OBSERVATION_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        return self.state.read(self.manifest, "quarantine", QUARANTINE_SCHEMA)
+
+    def weekly_means(self) -> DataFrame:
+        parts = self.state.read(self.manifest, "weekly_parts", WEEKLY_PARTS_SCHEMA)
+        return parts.groupBy("region", "week_end").agg((F.sum("s") / F.sum("n")).alias("avg_price"))
+
+    def region_means(self) -> DataFrame:
+        parts = self.state.read(self.manifest, "region_parts", REGION_PARTS_SCHEMA)
+        means = parts.groupBy("region").agg((F.sum("s") / F.sum("n")).alias("avg_price"))
+        return means.withColumn("avg_price_rounded", F.bround("avg_price", 0))
+
+    def filter_options(self) -> DataFrame:
+        parts = self.state.read(self.manifest, "option_parts", OPTION_PARTS_SCHEMA)
+        return parts.select("dimension", "value").distinct()
+
+    def direction_report(self) -> DataFrame:
+        return direction_from_weekly(self.weekly_means())
+
+    def volatility_report(self) -> DataFrame:
+        return label_volatility(volatility_stats(self.weekly_means())).select(
+            "region", "std_price", "mean_price", "n_weeks", "volatility_level")
+
+    def selection_direction_reports(self, selections: DataFrame) -> DataFrame:
+        return SelectionReports(self.observations(), selections).direction_reports()
+
+    def late_lines(self, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
+        return late_lines(self.state.read(self.manifest, "sheet_parts", SHEET_PARTS_SCHEMA),
+                          self.observations(), allowed_days)
+
+
+def late_lines(sheet_parts: DataFrame, obs: DataFrame, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
+    """Observations dated before their sheet's watermark.
+
+    Sheets are taken in arrival order (received_at, then sheet_id); a sheet's
+    watermark is the latest observation date of all earlier sheets minus
+    ``allowed_days``.  The running maximum is a distributed prefix scan: the
+    one-row-per-sheet table is range-partitioned in arrival order, each range
+    computes its own running maximum, and the maxima of earlier ranges (one
+    row per range) are added back.
+    """
+    storage.workspace(obs.sparkSession)
+    order = [F.col("received_at").asc(), F.col("sheet_id").asc()]
+    ranged = (
+        sheet_parts.select("sheet_id", "received_at", "max_date")
+        .repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_prefix", F.max("max_date").over(within))
+    per_range = ranged.groupBy("_range").agg(F.max("max_date").alias("_range_max"))
+    earlier = per_range.select(
+        "_range",
+        F.max("_range_max").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    marks = local.join(F.broadcast(earlier), "_range").select(
+        "sheet_id", "received_at",
+        (F.greatest("_prefix", "_before") - F.make_dt_interval(days=F.lit(allowed_days))).alias("watermark"),
+    )
+    return obs.join(marks, "sheet_id").where(
+        F.col("date").isNotNull() & (F.col("date") < F.col("watermark"))
+    ).select("sheet_id", "line_no", "date", "watermark", "received_at")
+
+
+def publish_reports(spark: SparkSession, view: StateView, out_dir: str, selections: DataFrame | None,
+                    names: tuple[str, ...]) -> None:
+    """Publish the named reports of this state version under ``out_dir``."""
+    builders = {
+        "weekly_means": view.weekly_means,
+        "region_means": view.region_means,
+        "filter_options": view.filter_options,
+        "direction_report": view.direction_report,
+        "volatility_report": view.volatility_report,
+        "late_lines": view.late_lines,
+    }
+    for name in names:
+        if name == "selection_direction_reports":
+            if selections is None:
+                continue
+            df = view.selection_direction_reports(selections)
+        else:
+            df = builders[name]()
+        storage.publish(df, f"{out_dir}/{name}")

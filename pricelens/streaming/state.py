@@ -1,0 +1,88 @@
+"""Bucketed observation state with versioned manifests.
+
+Sheets are assigned to ``n_buckets`` hash buckets by file path, so a
+re-delivered file always lands in the bucket holding its earlier delivery.
+Each applied batch rewrites only the buckets it touches (copy-on-write, into a
+fresh version folder) and then commits a manifest naming the current version
+of every bucket together with that bucket's price-scale statistics.  The
+manifest is the commit: a batch that stops before writing it leaves the state
+unchanged, and a batch whose manifest already exists is not applied again.
+Nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricelens.plans import storage
+
+BUCKET_TABLES = ("lines", "staged", "observations", "quarantine", "weekly_parts", "region_parts",
+                 "option_parts", "sheet_parts")
+
+
+@dataclass
+class Manifest:
+    """The committed state after one batch."""
+
+    seq: int = -1
+    batch_key: str | None = None
+    n_buckets: int = 16
+    factor: float | None = None
+    scaled: bool | None = None
+    buckets: dict[str, dict] = field(default_factory=dict)
+
+    def to_json(self) -> str:
+        return json.dumps({"seq": self.seq, "batch_key": self.batch_key, "n_buckets": self.n_buckets,
+                           "factor": self.factor, "scaled": self.scaled, "buckets": self.buckets})
+
+    @staticmethod
+    def from_json(text: str) -> "Manifest":
+        d = json.loads(text)
+        return Manifest(d["seq"], d["batch_key"], d["n_buckets"], d["factor"], d["scaled"], d["buckets"])
+
+
+class BucketState:
+    """Reads and commits the bucketed state under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.n_buckets = n_buckets
+
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/_manifests"
+
+    def latest(self) -> Manifest:
+        fs, mdir, _ = storage._fs(self.spark, self._manifest_dir())
+        if not fs.exists(mdir):
+            return Manifest(n_buckets=self.n_buckets)
+        names = sorted(s.getPath().getName() for s in fs.listStatus(mdir)
+                       if s.getPath().getName().endswith(".json"))
+        if not names:
+            return Manifest(n_buckets=self.n_buckets)
+        return Manifest.from_json(storage.read_marker(self.spark, f"{self._manifest_dir()}/{names[-1]}"))
+
+    def commit(self, manifest: Manifest) -> None:
+        """Write the manifest as the next sequence number; fails if another writer took it."""
+        storage.write_marker(self.spark, f"{self._manifest_dir()}/{manifest.seq:012d}.json", manifest.to_json())
+
+    def version_dir(self, batch_key: str, attempt: str) -> str:
+        return f"{self.root}/versions/{batch_key}-{attempt}"
+
+    def paths(self, manifest: Manifest, table: str, buckets=None) -> list[str]:
+        out = []
+        for b, info in sorted(manifest.buckets.items(), key=lambda kv: int(kv[0])):
+            if buckets is not None and int(b) not in buckets:
+                continue
+            if info.get("tables", {}).get(table):
+                out.append(info["tables"][table])
+        return out
+
+    def read(self, manifest: Manifest, table: str, schema: str, buckets=None) -> DataFrame:
+        paths = self.paths(manifest, table, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
