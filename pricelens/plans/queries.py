@@ -378,3 +378,25 @@ def ingest_new_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     for cutoff in cutoffs:
         view = ingest_until(spark, root, t.sheets, t.lines, cutoff)
     return view.observations()
+
+
+# -- models ------------------------------------------------------------------------------
+
+def price_outlier_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.models import price_outlier_flags as flags
+    return flags(_obs(spark, tables_dir))
+
+
+def weekly_price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.models import weekly_price_forecast as forecast
+    return forecast(_weekly(spark, tables_dir))
+
+
+def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.models import direction_classifier as classify
+    return classify(_weekly(spark, tables_dir))
+
+
+def region_volatility_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.models import volatility_clusters
+    return volatility_clusters(_obs(spark, tables_dir), "region")
