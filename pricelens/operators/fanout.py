@@ -99,12 +99,12 @@ def merged_summary(matched: DataFrame, key: str) -> DataFrame:
     """Per setting: first/last date, has_rows, mean, sample deviation and row count.
 
     Deviation merges cells exactly: M2 = sum(m2_i) + sum(n_i * (mean_i - mean)^2).
-    The per-setting totals are one row per setting and join back by broadcast.
+    The per-setting totals are one row per setting; Spark broadcasts them when they are small.
     """
     totals = matched.groupBy(key).agg(
         F.sum("n").alias("_n"), F.sum("s").alias("_s"),
     ).withColumn("_mean", F.col("_s") / F.col("_n"))
-    merged = matched.join(F.broadcast(totals), key).groupBy(key).agg(
+    merged = matched.join(totals, key).groupBy(key).agg(
         F.to_date(F.min("min_date")).alias("first_date"),
         F.to_date(F.max("max_date")).alias("last_date"),
         F.first("_mean").alias("avg_price"),
