@@ -156,30 +156,48 @@ def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] =
 
 def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
                            fmt: str | None = None) -> DataFrame:
-    """:func:`staged_lines` for lines already resolved to current deliveries, one copy each."""
+    """:func:`staged_lines` for lines already resolved to current deliveries, one copy each.
+
+    One pass: every per-sheet fact (width, over-long line, first data row,
+    first date text) is a window aggregate over the same ``sheet_id``
+    partitioning, and each line's fate is a ``status`` column, so the lines are
+    shuffled and sorted once and no branch of the plan is repeated.
+    """
     flagged = (
         sheet_lines_with_flags(deliveries)
         .where(F.col("is_data") | (F.col("line_no") == 0))
         .withColumn("raw_price", F.get(F.col("cells"), 4))
     )
     keep = ("file_path", "received_at", "cells", "raw_price", "width", "overlong_sheet")
-    reader_rows = positional_columns(flagged, keep=keep)
-    data_rows = reader_rows.where(F.col("line_no") > 0)
-    accepted = mark_embedded_header(data_rows.where(~F.col("overlong_sheet")), tokens)
-    typed = typed_rows(accepted.where(~F.col("is_embedded_header")), fmt)
-    ok = typed.drop("is_embedded_header").withColumn("status", F.lit("ok"))
-    meta = ("sheet_id", "line_no", *keep)
-    dropped = accepted.where(F.col("is_embedded_header")).select(
-        *meta, "header_token", F.lit("embedded_header").alias("status"))
-    rejected = data_rows.where(F.col("overlong_sheet")).select(
-        *meta, F.lit(None).cast("string").alias("header_token"), F.lit("overlong_sheet").alias("status"))
-    headers = reader_rows.where(F.col("line_no") == 0).select(
-        *meta, F.lit(None).cast("string").alias("header_token"), F.lit("header").alias("status"))
-    return (
-        ok.unionByName(dropped, allowMissingColumns=True)
-        .unionByName(rejected, allowMissingColumns=True)
-        .unionByName(headers, allowMissingColumns=True)
+    rows = positional_columns(flagged, keep=keep)
+    sheet = Window.partitionBy("sheet_id")
+    candidate = (F.col("line_no") > 0) & ~F.col("overlong_sheet")
+    first_row = F.col("line_no") == F.min(F.when(candidate, F.col("line_no"))).over(sheet)
+    tok = header_token(_all_cells(rows), tokens) if tokens else F.lit(None).cast("string")
+    status = (
+        F.when(F.col("line_no") == 0, F.lit("header"))
+        .when(F.col("overlong_sheet"), F.lit("overlong_sheet"))
+        .when(F.col("header_token").isNotNull(), F.lit("embedded_header"))
+        .otherwise(F.lit("ok"))
     )
+    rows = rows.withColumn("header_token", F.when(candidate & first_row, tok)).withColumn("status", status)
+    ok = F.col("status") == "ok"
+    if fmt is None:
+        sheet_fmt = guess_format(F.first(F.when(ok, F.col("date")), ignorenulls=True).over(_whole_sheet()))
+    else:
+        sheet_fmt = F.lit(fmt)
+    rows = rows.withColumn("date_format", F.when(ok, sheet_fmt))
+    out = [F.col("sheet_id"), F.col("line_no"), F.col("blank"),
+           F.when(ok, parse_by_format_column(F.col("date"), F.col("date_format"))).alias("date")]
+    for c in LAYOUT[2:]:
+        if c in NUMERIC_COLUMNS:
+            out.append(F.when(ok, parse_plain_decimal(F.col(c))).alias(c))
+        elif c in TEXT_COLUMNS:
+            out.append(F.when(ok, _normalized(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    out += [F.col("extras"), F.col("date").alias("date_text"), "date_format", *keep, "header_token", "status"]
+    return rows.select(*out)
 
 
 def scale_decision_stats(prices: DataFrame, col: str = "selling_price_vnd",
