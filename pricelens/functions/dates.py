@@ -26,17 +26,36 @@ def parse_with_format(text: Column, fmt: str) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def _could_match(text: Column, fmt: str) -> Column:
+    """A cheap necessary condition for ``fmt`` to parse ``text``: its separators are present.
+
+    It only lets the parser skip formats that cannot fit, so results are the
+    same as trying every format.
+    """
+    if ":" in fmt:
+        return text.contains(":")
+    if "/" in fmt:
+        return text.contains("/")
+    if "MMM" in fmt:
+        return text.rlike("[A-Za-z]")
+    return text.contains("-") & ~text.contains(":")
+
+
+def _try_format(text: Column, fmt: str) -> Column:
+    return F.when(_could_match(text, fmt), parse_with_format(text, fmt))
+
+
 def guess_format(text: Column) -> Column:
     """The first candidate format that parses the text, or null."""
     out = F.lit(None).cast("string")
     for fmt in reversed(DATE_FORMATS):
-        out = F.when(parse_with_format(text, fmt).isNotNull(), F.lit(fmt)).otherwise(out)
+        out = F.when(_try_format(text, fmt).isNotNull(), F.lit(fmt)).otherwise(out)
     return out
 
 
 def parse_any_format(text: Column) -> Column:
     """Parse with the first candidate format that fits this value alone."""
-    return F.coalesce(*[parse_with_format(text, fmt) for fmt in DATE_FORMATS])
+    return F.coalesce(*[_try_format(text, fmt) for fmt in DATE_FORMATS])
 
 
 def parse_by_format_column(text: Column, fmt: Column) -> Column:

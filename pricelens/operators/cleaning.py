@@ -169,10 +169,9 @@ def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEAD
         .withColumn("raw_price", F.get(F.col("cells"), 4))
     )
     keep = ("file_path", "received_at", "cells", "raw_price", "width", "overlong_sheet")
-    rows = positional_columns(flagged, keep=keep)
-    sheet = Window.partitionBy("sheet_id")
+    rows = positional_columns(flagged, keep=keep + ("first_data_line",))
     candidate = (F.col("line_no") > 0) & ~F.col("overlong_sheet")
-    first_row = F.col("line_no") == F.min(F.when(candidate, F.col("line_no"))).over(sheet)
+    first_row = F.col("line_no") == F.col("first_data_line")
     tok = header_token(_all_cells(rows), tokens) if tokens else F.lit(None).cast("string")
     status = (
         F.when(F.col("line_no") == 0, F.lit("header"))

@@ -43,25 +43,24 @@ def sheet_lines_with_flags(deliveries: DataFrame, key: str = "sheet_id") -> Data
     """Every delivered line with its sheet's width and flags, before any line is removed.
 
     Adds ``width`` (cell count of line 0), ``n_cells``, ``is_data`` (a line
-    after the header that has cells) and ``overlong_sheet`` (some data line is
-    longer than the header).  Computed with window aggregates partitioned by
-    sheet, which reuse the partitioning of :func:`latest_sheet_deliveries`.
+    after the header that has cells), ``first_data_line`` and
+    ``overlong_sheet`` (some data line is longer than the header).  The three
+    sheet aggregates share one window operator partitioned by sheet, which
+    reuses the partitioning of :func:`latest_sheet_deliveries`.
     """
     sheet = Window.partitionBy(key)
     n_cells = F.size("cells")
-    return (
-        deliveries
-        .withColumn("n_cells", n_cells)
-        .withColumn("width", F.max(F.when(F.col("line_no") == 0, n_cells)).over(sheet))
-        .withColumn("is_data", (F.col("line_no") > 0) & (n_cells > 0))
-        .withColumn(
-            "overlong_sheet",
-            F.coalesce(
-                F.max(F.when(F.col("line_no") > 0, n_cells)).over(sheet) > F.col("width"),
-                F.lit(False),
-            ),
-        )
+    is_data = (F.col("line_no") > 0) & (n_cells > 0)
+    facts = deliveries.select(
+        "*",
+        n_cells.alias("n_cells"),
+        is_data.alias("is_data"),
+        F.max(F.when(F.col("line_no") == 0, n_cells)).over(sheet).alias("width"),
+        F.max(F.when(F.col("line_no") > 0, n_cells)).over(sheet).alias("_longest"),
+        F.min(F.when(is_data, F.col("line_no"))).over(sheet).alias("first_data_line"),
     )
+    overlong = F.coalesce(F.col("_longest") > F.col("width"), F.lit(False))
+    return facts.withColumn("overlong_sheet", overlong).drop("_longest")
 
 
 def positional_columns(flagged: DataFrame, keep: tuple[str, ...] = (), key: str = "sheet_id") -> DataFrame:
