@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import workspace
 from pricelens.functions.dates import DATE_FORMATS, guess_format, parse_by_format_column
 from pricelens.functions.numbers import parse_plain_decimal
 from pricelens.functions.text import normalize_text
@@ -240,13 +241,16 @@ def scaled_observations(typed: DataFrame, factor: Column) -> DataFrame:
 
 def clean_price_sheets(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
                        fmt: str | None = None) -> DataFrame:
-    """Lazy observations: one typed, priced row per kept line of a current sheet.
+    """Observations: one typed, priced row per kept line of a current sheet.
 
-    The scale factor is a scalar subquery over the same staged lines, so the
-    whole plan stays lazy; the cleaning job in :mod:`pricelens.plans.cleaning_job`
-    materializes the staged lines once instead.
+    The staged lines are checkpointed to the session's checkpoint folder
+    (reliable storage), which both avoids computing them twice (once for the
+    scale decision, once for the rows) and hands later reports a short plan.
+    The cleaning job in :mod:`pricelens.plans.cleaning_job` writes them as a
+    table instead.
     """
-    staged = staged_lines(sheets, lines, tokens, fmt)
+    workspace(sheets.sparkSession)
+    staged = staged_lines(sheets, lines, tokens, fmt).checkpoint()
     typed = staged.where(F.col("status") == "ok")
     factor = scale_decision_stats(typed).select("factor").scalar()
     return scaled_observations(typed, factor)

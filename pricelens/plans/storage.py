@@ -11,37 +11,12 @@ them.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
-
-def workspace(spark: SparkSession) -> str:
-    """The shared folder for job output: ``spark.checkpoint.dir`` of the session.
-
-    When the setting is absent on a local-mode session (tests, a laptop), a
-    fresh temporary folder is created once and registered as the checkpoint
-    folder.  On a cluster the setting is required.
-    """
-    sc = spark.sparkContext
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = sc.applicationId
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="pricelens-")
-        sc.setCheckpointDir(_LOCAL_FALLBACK[key])
-    return _LOCAL_FALLBACK[key]
-
+from pricelens.session import workspace
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, unique per run."""
@@ -49,7 +24,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/pricelens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path, JVM view) for a path, for small metadata files and listings."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
@@ -57,7 +33,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: write a side file, then rename over the target."""
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = filesystem(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
@@ -67,7 +43,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = _fs(spark, path)
+    fs, target, jvm = filesystem(spark, path)
     if not fs.exists(target):
         return None
     stream = fs.open(target)
@@ -91,7 +67,7 @@ def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Folder of the newest committed version, or None."""
-    fs, commits, _ = _fs(spark, f"{table_dir}/_commits")
+    fs, commits, _ = filesystem(spark, f"{table_dir}/_commits")
     if not fs.exists(commits):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(commits)

@@ -70,7 +70,7 @@ def _write_buckets(df: DataFrame, path: str) -> None:
 
 def _bucket_path(spark, path: str, b: int) -> str | None:
     full = f"{path}/_bucket={b}"
-    fs, p, _ = storage._fs(spark, full)
+    fs, p, _ = storage.filesystem(spark, full)
     return full if fs.exists(p) else None
 
 

@@ -56,7 +56,7 @@ class BucketState:
         return f"{self.root}/_manifests"
 
     def latest(self) -> Manifest:
-        fs, mdir, _ = storage._fs(self.spark, self._manifest_dir())
+        fs, mdir, _ = storage.filesystem(self.spark, self._manifest_dir())
         if not fs.exists(mdir):
             return Manifest(n_buckets=self.n_buckets)
         names = sorted(s.getPath().getName() for s in fs.listStatus(mdir)
