@@ -86,6 +86,8 @@ for _name, _same in _STREAM_SAME_AS.items():
     _PARTS[_name] = _PARTS[_same]
 _PARTS["stream_late_lines"] = _BASE
 _PARTS["read_csv_sheets"] = _BASE
+_PARTS["source_quality_report"] = _BASE
+_PARTS["market_price_spread"] = _BASE + ("by_dimension_cte",)
 
 _FINAL = {"volatility_report": "baseline_volatility_levels"}
 _FINAL.update({k: v for k, v in _STREAM_SAME_AS.items()})

@@ -400,3 +400,15 @@ def direction_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_volatility_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.models import volatility_clusters
     return volatility_clusters(_obs(spark, tables_dir), "region")
+
+
+# -- added reports ---------------------------------------------------------------------------
+
+def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = catalog.cleaned(spark, tables_dir).read(spark, "staged")
+    scaled = _decision(spark, tables_dir).select("scaled").scalar()
+    return audits.source_quality_report(staged, catalog.tables(spark, tables_dir).sheets, scaled)
+
+
+def market_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sweeps.market_price_spread(_obs(spark, tables_dir))

@@ -54,3 +54,17 @@ def region_means_by_window(obs: DataFrame, windows=WINDOW_CHOICES) -> DataFrame:
     matched, settings = _window_matched(obs, windows)
     m = merged_region_means(matched, "choice")
     return m.join(F.broadcast(settings), "choice").select("window_days", "region", "avg_price", "avg_price_rounded")
+
+
+def market_price_spread(obs: DataFrame) -> DataFrame:
+    """Per region and week with two or more markets: lowest and highest market mean and their ratio."""
+    per_market = weekly_means_by(obs, "market")
+    spread = per_market.groupBy("region", "week_end").agg(
+        F.count(F.lit(1)).alias("n_markets"),
+        F.min("avg_price").alias("low_market_price"),
+        F.max("avg_price").alias("high_market_price"),
+        F.min_by("market", F.struct("avg_price", "market")).alias("low_market"),
+        F.max_by("market", F.struct("avg_price", F.col("market"))).alias("high_market"),
+    )
+    return spread.where(F.col("n_markets") >= 2).withColumn(
+        "high_low_ratio", F.try_divide(F.col("high_market_price"), F.col("low_market_price")))
