@@ -46,6 +46,12 @@ def recent_vs_previous(weekly: DataFrame, keys: tuple[str, ...] = (), periods: i
     return agg
 
 
+def with_pct_change(df: DataFrame, prev: str = "prev_avg", last: str = "last_avg",
+                    out: str = "pct_change") -> DataFrame:
+    """Add the percentage change from ``prev`` to ``last``; null when a side is null or ``prev`` is 0."""
+    return df.withColumn(out, pct_change(F.col(prev), F.col(last)))
+
+
 def with_direction(rvp: DataFrame) -> DataFrame:
     """Add the raw change, its label (set before rounding) and the change rounded to 0.1."""
     raw = pct_change(F.col("prev_avg"), F.col("last_avg"))

@@ -20,6 +20,11 @@ from pricelens.plans import storage
 _LOCAL_BITS = 33
 
 
+def sort_by_date(obs: DataFrame) -> DataFrame:
+    """Observations in chronological order, undated rows last (a range-partitioned global sort)."""
+    return obs.orderBy(F.col("date").asc_nulls_last(), F.col("sheet_id").asc(), F.col("line_no").asc())
+
+
 def observations_by_date(obs: DataFrame) -> DataFrame:
     storage.workspace(obs.sparkSession)
     order = [F.col("date").asc_nulls_last(), F.col("sheet_id").asc(), F.col("line_no").asc()]
