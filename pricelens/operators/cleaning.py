@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from pricelens.session import workspace
 from pricelens.functions.dates import DATE_FORMATS, guess_format, parse_by_format_column
-from pricelens.functions.numbers import parse_plain_decimal
-from pricelens.functions.text import normalize_text
+from pricelens.functions.numbers import PLAIN_DECIMAL, parse_plain_decimal
+from pricelens.functions.text import TEXT_NULL_WORDS, normalize_text, null_na_token, strip_unicode
 from pricelens.sources.deliveries import latest_sheet_deliveries
 from pricelens.sources.sheet_reader import LAYOUT, READER_COLUMNS, positional_columns, sheet_lines_with_flags
 
@@ -103,16 +103,24 @@ def parse_sheet_dates(rows: DataFrame) -> DataFrame:
 
 
 def parse_numeric_cells(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "sheet_id", "line_no",
-        *[parse_plain_decimal(F.col(c)).alias(c) for c in
-          ("buying_price_vnd", "selling_price_vnd", "quantity_sold", "feed_cost_vnd")],
-    )
+    cols = ("buying_price_vnd", "selling_price_vnd", "quantity_sold", "feed_cost_vnd")
+    trimmed = rows.select("sheet_id", "line_no", *[strip_unicode(F.col(c)).alias(c) for c in cols])
+    cast = trimmed.select("sheet_id", "line_no", *[
+        F.when(F.col(c).rlike(PLAIN_DECIMAL), F.col(c).try_cast("double")).alias(c) for c in cols])
+    return cast.select("sheet_id", "line_no", *[
+        F.when(F.abs(F.col(c)) < F.lit(float("inf")), F.col(c)).alias(c) for c in cols])
 
 
 def normalize_text_cells(rows: DataFrame) -> DataFrame:
     cols = ("unit", "market", "region", "egg_type", "buyer_type", "weather", "event_impact")
-    return rows.select("sheet_id", "line_no", *[_normalized(c).alias(c) for c in cols])
+    trimmed = rows.select("sheet_id", "line_no", *[strip_unicode(F.col(c)).alias(c) for c in cols])
+    out = []
+    for c in cols:
+        value = F.when(~F.lower(F.col(c)).isin(*TEXT_NULL_WORDS), F.col(c))
+        if c == "egg_type":
+            value = F.coalesce(value, F.lit(DEFAULT_EGG_TYPE))
+        out.append(value.alias(c))
+    return trimmed.select("sheet_id", "line_no", *out)
 
 
 def _normalized(c: str) -> Column:
@@ -160,44 +168,71 @@ def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEAD
     """:func:`staged_lines` for lines already resolved to current deliveries, one copy each.
 
     One pass: every per-sheet fact (width, over-long line, first data row,
-    first date text) is a window aggregate over the same ``sheet_id``
-    partitioning, and each line's fate is a ``status`` column, so the lines are
-    shuffled and sorted once and no branch of the plan is repeated.
+    first date text) is a window aggregate over the narrow raw lines, all on
+    the same ``sheet_id`` partitioning, so the lines are shuffled and sorted
+    once; the wide positional and typed columns are projected after the
+    windows, and each line's fate is a ``status`` column instead of a branch
+    of the plan.
     """
     flagged = (
         sheet_lines_with_flags(deliveries)
         .where(F.col("is_data") | (F.col("line_no") == 0))
         .withColumn("raw_price", F.get(F.col("cells"), 4))
     )
-    keep = ("file_path", "received_at", "cells", "raw_price", "width", "overlong_sheet")
-    rows = positional_columns(flagged, keep=keep + ("first_data_line",))
     candidate = (F.col("line_no") > 0) & ~F.col("overlong_sheet")
     first_row = F.col("line_no") == F.col("first_data_line")
-    tok = header_token(_all_cells(rows), tokens) if tokens else F.lit(None).cast("string")
+    # Cells beyond the width only occur in rejected sheets, and no null token
+    # contains a header word, so the raw cells give the same test as the read columns.
+    tok = header_token(F.col("cells"), tokens) if tokens else F.lit(None).cast("string")
     status = (
         F.when(F.col("line_no") == 0, F.lit("header"))
         .when(F.col("overlong_sheet"), F.lit("overlong_sheet"))
         .when(F.col("header_token").isNotNull(), F.lit("embedded_header"))
         .otherwise(F.lit("ok"))
     )
-    rows = rows.withColumn("header_token", F.when(candidate & first_row, tok)).withColumn("status", status)
+    date_cell = F.when(F.col("width") > 1, null_na_token(F.get(F.col("cells"), 1)))
+    marked = flagged.withColumn("header_token", F.when(candidate & first_row, tok)).withColumn("status", status)
     ok = F.col("status") == "ok"
     if fmt is None:
-        sheet_fmt = guess_format(F.first(F.when(ok, F.col("date")), ignorenulls=True).over(_whole_sheet()))
+        sheet_fmt = guess_format(F.first(F.when(ok, date_cell), ignorenulls=True).over(_whole_sheet()))
     else:
         sheet_fmt = F.lit(fmt)
-    rows = rows.withColumn("date_format", F.when(ok, sheet_fmt))
+    marked = marked.withColumn("date_format", F.when(ok, sheet_fmt))
+    keep = ("file_path", "received_at", "cells", "raw_price", "width", "overlong_sheet")
+    rows = positional_columns(marked, keep=keep + ("header_token", "status", "date_format"))
+    return _typed_columns(rows, keep)
+
+
+def _typed_columns(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Parse dates, numbers and text in three projections.
+
+    Each step reads the previous step's columns by name, so Spark does not
+    inline (and re-evaluate) a trimmed or parsed value in every place it is
+    used; the trim, pattern test and cast run once per cell.
+    """
+    trimmed_cols = NUMERIC_COLUMNS + TEXT_COLUMNS
+    step1 = rows.select("*", *[strip_unicode(F.col(c)).alias(f"_s_{c}") for c in trimmed_cols])
+    step2 = step1.select("*", *[
+        F.when(F.col(f"_s_{c}").rlike(PLAIN_DECIMAL), F.col(f"_s_{c}").try_cast("double")).alias(f"_v_{c}")
+        for c in NUMERIC_COLUMNS
+    ])
+    ok = F.col("status") == "ok"
     out = [F.col("sheet_id"), F.col("line_no"), F.col("blank"),
            F.when(ok, parse_by_format_column(F.col("date"), F.col("date_format"))).alias("date")]
     for c in LAYOUT[2:]:
         if c in NUMERIC_COLUMNS:
-            out.append(F.when(ok, parse_plain_decimal(F.col(c))).alias(c))
+            v = F.col(f"_v_{c}")
+            out.append(F.when(ok & (F.abs(v) < F.lit(float("inf"))), v).alias(c))
         elif c in TEXT_COLUMNS:
-            out.append(F.when(ok, _normalized(c)).alias(c))
+            t = F.col(f"_s_{c}")
+            value = F.when(~F.lower(t).isin(*TEXT_NULL_WORDS), t)
+            if c == "egg_type":
+                value = F.coalesce(value, F.lit(DEFAULT_EGG_TYPE))
+            out.append(F.when(ok, value).alias(c))
         else:
             out.append(F.col(c))
     out += [F.col("extras"), F.col("date").alias("date_text"), "date_format", *keep, "header_token", "status"]
-    return rows.select(*out)
+    return step2.select(*out)
 
 
 def scale_decision_stats(prices: DataFrame, col: str = "selling_price_vnd",
