@@ -71,19 +71,24 @@ def match_cells(cells: DataFrame, settings: DataFrame, key: str) -> DataFrame:
     ``settings`` has ``key`` and the four setting columns.  The output keeps the
     cell columns and the setting's ``sel_region`` (for region scoping).
     """
+    sel = settings.select(
+        F.col(key), F.col("window_days").alias("sel_window"),
+        *[F.col(d).alias(f"sel_{d}") for d in DIMENSIONS],
+    )
+    sel = sel.withColumn("sel_p", _pattern({d: F.col(f"sel_{d}") for d in DIMENSIONS}))
+    # Only the wildcard patterns some setting uses are generated (at most eight numbers).
+    used = sorted(r[0] for r in sel.select("sel_p").distinct().collect())
     patterns = []
-    for p in range(1 << len(DIMENSIONS)):
+    for p in used:
         patterns.append(F.struct(
             F.lit(p).alias("p"),
             *[(F.col(d) if p & (1 << i) else F.lit(None).cast("string")).alias(f"k_{d}")
               for i, d in enumerate(DIMENSIONS)],
         ))
+    if not patterns:
+        patterns.append(F.struct(F.lit(-1).alias("p"),
+                                 *[F.lit(None).cast("string").alias(f"k_{d}") for d in DIMENSIONS]))
     expanded = cells.withColumn("_k", F.explode(F.array(*patterns))).select("*", "_k.*").drop("_k")
-    sel = settings.select(
-        F.col(key), F.col("window_days").alias("sel_window"),
-        *[F.col(d).alias(f"sel_{d}") for d in DIMENSIONS],
-    )
-    sel = sel.withColumn("sel_p", _pattern({d: F.col(f"sel_{d}") for d in DIMENSIONS}))
     cond = [expanded["p"] == sel["sel_p"]]
     cond += [expanded[f"k_{d}"].eqNullSafe(sel[f"sel_{d}"]) for d in DIMENSIONS]
     joined = expanded.join(sel, cond, "inner")
