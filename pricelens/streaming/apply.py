@@ -42,6 +42,10 @@ WEEKLY_PARTS_SCHEMA = "region string, week_end date, n bigint, s double"
 REGION_PARTS_SCHEMA = "region string, n bigint, s double"
 OPTION_PARTS_SCHEMA = "dimension string, value string, n bigint"
 SHEET_PARTS_SCHEMA = "sheet_id bigint, received_at timestamp_ntz, max_date timestamp_ntz"
+DAY_CELL_SCHEMA = (
+    "region string, egg_type string, market string, week_end date, day date, n bigint, s double, "
+    "mean double, m2 double, min_date timestamp_ntz, max_date timestamp_ntz"
+)
 
 
 def bucket_of(file_path, n_buckets: int):
@@ -119,7 +123,8 @@ def apply_deliveries(state: BucketState, deliveries: DataFrame, batch_key: str)
         if staged_paths:
             _derive(spark, spark.read.parquet(*staged_paths), factor, nb, f"{vdir}/derived")
         for b in rebuild:
-            for t in ("observations", "quarantine", "weekly_parts", "region_parts", "option_parts", "sheet_parts"):
+            for t in ("observations", "quarantine", "weekly_parts", "region_parts", "option_parts", "sheet_parts",
+                      "day_cells"):
                 buckets[str(b)]["tables"][t] = (
                     _bucket_path(spark, f"{vdir}/derived/{t}", b) if staged_paths else None)
 
@@ -134,7 +139,9 @@ def _derive(spark, staged: DataFrame, factor: float | None, nb: int, out: str) -
     staged = staged.withColumn("_bucket", bucket_of(F.col("file_path"), nb))
     typed = staged.where(F.col("status") == "ok")
     obs = typed.withColumn("price_vnd", F.col("selling_price_vnd") * f).where(F.col("price_vnd").isNotNull())
-    _write_buckets(obs.select(*OBSERVATION_COLUMNS, "_bucket"), f"{out}/observations")
+    # Files sorted by date: Parquet min/max statistics then let a date-range read skip most row groups.
+    _write_buckets(obs.select(*OBSERVATION_COLUMNS, "_bucket").sortWithinPartitions("_bucket", "date"),
+                   f"{out}/observations")
     o = spark.read.parquet(f"{out}/observations")
     _write_buckets(quarantine(staged, f, keep=("_bucket",)), f"{out}/quarantine")
     dated = o.where(F.col("date").isNotNull() & F.col("region").isNotNull())
@@ -145,6 +152,12 @@ def _derive(spark, staged: DataFrame, factor: float | None, nb: int, out: str) -
     stacked = o.select("_bucket", *DIMENSIONS).unpivot(["_bucket"], list(DIMENSIONS), "dimension", "value")
     _write_buckets(stacked.where(F.col("value").isNotNull()).groupBy("_bucket", "dimension", "value")
                    .agg(F.count(F.lit(1)).alias("n")), f"{out}/option_parts")
+    _write_buckets(
+        o.groupBy("_bucket", *DIMENSIONS, week_end(F.col("date")).alias("week_end"), F.to_date("date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price_vnd").alias("s"), F.avg("price_vnd").alias("mean"),
+             (F.var_pop("price_vnd") * F.count(F.lit(1))).alias("m2"),
+             F.min("date").alias("min_date"), F.max("date").alias("max_date")),
+        f"{out}/day_cells")
     sheets = staged.groupBy("_bucket", "sheet_id").agg(F.first("received_at").alias("received_at"))
     dates = o.groupBy("sheet_id").agg(F.max("date").alias("max_date"))
     _write_buckets(sheets.join(dates, "sheet_id", "left"), f"{out}/sheet_parts")

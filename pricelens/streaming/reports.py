@@ -8,15 +8,19 @@ observations.
 
 from __future__ import annotations
 
+from datetime import datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.fanout import observation_cells
+from pricelens.operators.selection import DIMENSIONS
 from pricelens.operators.trend import direction_from_weekly
 from pricelens.plans import storage
 from pricelens.operators.volatility import label_volatility, volatility_stats
 from pricelens.plans.selections import SelectionReports
 from pricelens.streaming.apply import (
-    OBSERVATION_SCHEMA, OPTION_PARTS_SCHEMA, QUARANTINE_SCHEMA, REGION_PARTS_SCHEMA, SHEET_PARTS_SCHEMA,
+    DAY_CELL_SCHEMA, OBSERVATION_SCHEMA, OPTION_PARTS_SCHEMA, QUARANTINE_SCHEMA, REGION_PARTS_SCHEMA, SHEET_PARTS_SCHEMA,
     WEEKLY_PARTS_SCHEMA,
 )
 from pricelens.streaming.state import BucketState, Manifest
@@ -57,14 +61,45 @@ class StateView:
         return label_volatility(volatility_stats(self.weekly_means())).select(
             "region", "std_price", "mean_price", "n_weeks", "volatility_level")
 
+    def selection_cells(self, selections: DataFrame) -> DataFrame:
+        """Observation cells for the selections' windows, from per-bucket day cells.
+
+        A day cell holds one calendar day, so its age in days decides every
+        window exactly except on a window's boundary day, where the time of day
+        matters; only the observations of those few days are read (the bucket
+        files are sorted by date, so the read skips most row groups).
+        """
+        days = self.state.read(self.manifest, "day_cells", DAY_CELL_SCHEMA)
+        anchor = days.agg(F.max("max_date")).first()[0]
+        windows = sorted({r[0] for r in selections.select("window_days").distinct().collect() if r[0] is not None})
+        stats = ["n", "s", "mean", "m2", "min_date", "max_date"]
+        if anchor is None:
+            return days.select(*DIMENSIONS, "week_end", F.lit(None).cast("long").alias("age_days"), *stats)
+        boundary = sorted({anchor.date() - timedelta(days=w) for w in windows})
+        age = F.datediff(F.lit(anchor.date()), F.col("day")).cast("long")
+        plain = days.where(F.col("day").isNull() | ~F.col("day").isin(*boundary)) if boundary else days
+        cells = plain.select(*DIMENSIONS, "week_end", F.when(F.col("day").isNotNull(), age).alias("age_days"), *stats)
+        if boundary:
+            lo = _ntz(datetime.combine(boundary[0], time()))
+            hi = _ntz(datetime.combine(boundary[-1] + timedelta(days=1), time()))
+            edge = self.observations().where((F.col("date") >= lo) & (F.col("date") < hi)
+                                             & F.to_date("date").isin(*boundary))
+            cells = cells.unionByName(observation_cells(edge, _ntz(anchor)))
+        return cells
+
     def selection_direction_reports(self, selections: DataFrame) -> DataFrame:
-        return SelectionReports(self.observations(), selections).direction_reports()
+        return SelectionReports(None, selections, cells=self.selection_cells(selections)).direction_reports()
 
     def late_lines(self, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
         return late_lines(self.state.read(self.manifest, "sheet_parts", SHEET_PARTS_SCHEMA),
                           self.observations(), allowed_days)
 
 
+def _ntz(value: datetime):
+    """A wall-clock timestamp literal, independent of the session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def late_lines(sheet_parts: DataFrame, obs: DataFrame, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
     """Observations dated before their sheet's watermark.
 

@@ -82,3 +82,35 @@ def test_redelivery_replaces_earlier_rows(spark, tables):
                 .withColumn("latest", F.max("received_at").over(Window.partitionBy("file_path")))
                 .where(F.col("received_at") < F.col("latest")).select("sheet_id"))
     assert obs.join(replaced, "sheet_id").count() == 0
+
+
+def test_day_cells_decide_windows_exactly(spark):
+    """Rows on a window's boundary day, before and after the anchor's time of day (made-up rows)."""
+    import datetime as dt
+
+    from pricelens.plans.selections import SelectionReports
+    from pricelens.streaming.reports import StateView
+
+    base = tempfile.mkdtemp(prefix="daycells-test-")
+    state = BucketState(spark, f"{base}/state", 2)
+    header = ["", "Date", "Unit", "Buying", "Selling", "Qty", "Market", "Region", "Type"]
+    rows, n = [(1, "x.csv", dt.datetime(2024, 6, 1), 0, header)], 0
+    anchor = dt.datetime(2024, 5, 31, 12, 0, 0)
+    stamps = [anchor - dt.timedelta(days=30, hours=h) for h in (-1, 0, 1)]
+    stamps += [anchor - dt.timedelta(weeks=k) for k in range(8)]
+    for ts in stamps:
+        n += 1
+        rows.append((1, "x.csv", dt.datetime(2024, 6, 1), n,
+                     ["", ts.strftime("%Y-%m-%d %H:%M:%S"), "p", "", str(3000 + 10 * n), "1", "M", "R", "Duck"]))
+    deliveries = spark.createDataFrame(
+        rows, "sheet_id bigint, file_path string, received_at timestamp_ntz, line_no int, cells array<string>")
+    man = apply_deliveries(state, deliveries, "one")
+    sels = spark.createDataFrame([(1, 30, None, None, None), (2, 31, None, None, None), (3, None, None, None, None)],
+                                 "selection_id bigint, window_days int, region string, egg_type string, market string")
+    view = StateView(state, man)
+    fast = sorted(tuple(r) for r in view.selection_direction_reports(sels).collect())
+    direct = sorted(tuple(r) for r in SelectionReports(view.observations(), sels).direction_reports().collect())
+    assert fast == direct
+    cells = view.selection_cells(sels)
+    n30 = cells.where("age_days <= 30").agg(F.sum("n")).first()[0]
+    assert n30 == sum(1 for ts in stamps if ts >= anchor - dt.timedelta(days=30))
