@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.session import workspace
-from pricelens.functions.dates import DATE_FORMATS, guess_format, parse_by_format_column
-from pricelens.functions.numbers import PLAIN_DECIMAL, parse_plain_decimal
-from pricelens.functions.text import TEXT_NULL_WORDS, normalize_text, null_na_token, strip_unicode
+from pricelens.functions.dates import guess_format, parse_by_format_column
+from pricelens.functions.numbers import PLAIN_DECIMAL
+from pricelens.functions.text import TEXT_NULL_WORDS, null_na_token, strip_unicode
 from pricelens.sources.deliveries import latest_sheet_deliveries
-from pricelens.sources.sheet_reader import LAYOUT, READER_COLUMNS, positional_columns, sheet_lines_with_flags
+from pricelens.sources.sheet_reader import LAYOUT, positional_columns, sheet_lines_with_flags
 
 # Substrings that mark a first data row as a second header row (tested on the
 # lower-cased cells).
@@ -123,32 +123,6 @@ def normalize_text_cells(rows: DataFrame) -> DataFrame:
     return trimmed.select("sheet_id", "line_no", *out)
 
 
-def _normalized(c: str) -> Column:
-    v = normalize_text(F.col(c))
-    if c == "egg_type":
-        v = F.coalesce(v, F.lit(DEFAULT_EGG_TYPE))
-    return v
-
-
-def typed_rows(rows: DataFrame, fmt: str | None = None) -> DataFrame:
-    """Header-free reader rows with dates, numbers and text parsed (prices not yet scaled).
-
-    Keeps ``date_text`` and ``date_format`` for audits.
-    """
-    dated = with_sheet_dates(rows, fmt)
-    out = [F.col("sheet_id"), F.col("line_no"), F.col("blank"), F.col("date")]
-    for c in LAYOUT[2:]:
-        if c in NUMERIC_COLUMNS:
-            out.append(parse_plain_decimal(F.col(c)).alias(c))
-        elif c in TEXT_COLUMNS:
-            out.append(_normalized(c).alias(c))
-        else:
-            out.append(F.col(c))
-    out += [F.col("extras"), F.col("date_text"), F.col("date_format")]
-    extra = [c for c in rows.columns if c not in READER_COLUMNS]
-    return dated.select(*out, *extra)
-
-
 def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
                  fmt: str | None = None) -> DataFrame:
     """Every non-blank line of every current sheet, with its fate and parsed values.

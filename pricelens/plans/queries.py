@@ -3,7 +3,7 @@
 ``tables_dir`` is a folder holding the ``price_sheets``, ``price_lines`` and
 ``saved_selections`` Parquet tables.  Queries over observations use the
 cleaning job's published table (run once per session and folder); jobs whose
-contract is to write a table publish it and return what was written.
+purpose is to write a table publish it and return what was written.
 """
 
 from __future__ import annotations
@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import audits, cleaning, history, reports, selection as sel_ops
 from pricelens.operators.quantiles import exact_median
 from pricelens.operators.selection import VIEW_COLUMNS
-from pricelens.operators.summary import region_extremes as extremes_of
-from pricelens.operators.trend import recent_vs_previous as rvp_of
 from pricelens.operators.trend import weekly_means as weekly_of
-from pricelens.operators.volatility import volatility_stats as stats_of
-from pricelens.operators.volatility import volatility_thresholds as thresholds_of
 from pricelens.plans import catalog, storage, sweeps
 from pricelens.plans.selections import SelectionReports
 from pricelens.sources.deliveries import current_sheets

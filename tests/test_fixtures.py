@@ -5,7 +5,6 @@ All sheets, markets and prices here are made up for the tests.
 
 import datetime as dt
 import pytest
-from pyspark.sql import functions as F
 
 from pricelens.operators import reports
 from pricelens.operators.cleaning import clean_price_sheets, staged_lines
