@@ -14,6 +14,8 @@ returns at most ``buckets`` rows to the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,10 @@ def _log_scale(x: Column) -> Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
 
+def _log_value(x: float) -> float:
+    return math.copysign(math.log1p(abs(x)), x)
+
+
 def value_at_rank(df: DataFrame, col: str, rank: int, buckets: int = BUCKETS) -> float:
     """The ``rank``-th smallest (0-based) non-null value of ``col``. Raises if out of range."""
     x = F.col(col)
@@ -38,11 +44,11 @@ def value_at_rank(df: DataFrame, col: str, rank: int, buckets: int = BUCKETS) ->
         if lo == hi:
             return lo
         v = F.col("x")
-        if linear:
-            pos = (v - F.lit(lo)) / (F.lit(hi) - F.lit(lo))
+        flo, fhi = _log_value(lo), _log_value(hi)
+        if flo == fhi or (linear and math.isfinite(hi - lo)):
+            pos = (v - F.lit(lo)) / F.lit(hi - lo)
         else:
-            flo, fhi = _log_scale(F.lit(lo)), _log_scale(F.lit(hi))
-            pos = (_log_scale(v) - flo) / (fhi - flo)
+            pos = (_log_scale(v) - F.lit(flo)) / F.lit(fhi - flo)
         bucket = F.least(F.floor(pos * buckets), F.lit(buckets - 1)).cast("int")
         hist = (
             values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
