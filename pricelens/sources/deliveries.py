@@ -36,7 +36,10 @@ def latest_sheet_deliveries(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     Lines of unknown sheets are dropped by the inner join.
     """
     cur = current_sheets(sheets)
-    joined = lines.select("sheet_id", "line_no", "cells").join(cur, "sheet_id", "inner")
+    # A shuffled hash join keeps the lines unsorted until the one sort by
+    # (sheet_id, line_no) that the de-duplication and the sheet windows share;
+    # the build side is one row per current sheet of the partition.
+    joined = lines.select("sheet_id", "line_no", "cells").join(cur.hint("shuffle_hash"), "sheet_id", "inner")
     # Hash-partition by sheet alone: the de-duplication on (sheet_id, line_no)
     # and all per-sheet windows downstream are then satisfied without another shuffle.
     deduped = joined.repartition("sheet_id").dropDuplicates(["sheet_id", "line_no"])

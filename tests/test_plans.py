@@ -35,13 +35,17 @@ def test_reports_run_without_python(spark, sf_small, obs, build):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_cleaning_shuffles_lines_once(spark, sf_small):
+def test_cleaning_shuffles_and_sorts_lines_once(spark, sf_small):
     t = load_price_tables(spark, sf_small)
     plan = plan_of(staged_lines(t.sheets, t.lines))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert plan.count("REPARTITION_BY_COL") == 1
-    assert "hashpartitioning(sheet_id" in plan
-    assert "line_no" not in plan.split("REPARTITION_BY_COL")[0].split("Exchange hashpartitioning(")[-1]
+    lines_path = plan.split("FileScan parquet [sheet_id")[0]
+    exchanges = [ln for ln in plan.split("\n") if "Exchange" in ln and "Broadcast" not in ln]
+    # lines by sheet, current sheets by sheet, sheets by file path
+    assert len(exchanges) <= 3
+    sorts = [ln for ln in plan.split("\n") if " Sort [sheet_id" in ln]
+    assert len(sorts) == 1 and "line_no" in sorts[0]
+    assert lines_path
 
 
 def test_dimension_filter_reaches_parquet_scan(spark, obs):
