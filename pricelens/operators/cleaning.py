@@ -130,8 +130,9 @@ def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] =
     ``status`` is ``header`` (line 0), ``overlong_sheet``, ``embedded_header``
     or ``ok``.  Rows with status ``ok`` carry the typed values (prices not yet
     scaled).  This is the one shared intermediate of the cleaning job, its
-    quarantine and its load report; all rows keep ``cells``, ``raw_price``
-    (the selling-price cell as written), ``file_path``, ``received_at`` and
+    quarantine and its load report; rows that give no observation keep their
+    raw ``cells``, and all rows keep ``raw_price`` (the selling-price cell as
+    written), ``file_path``, ``received_at`` and
     the sheet ``width``.
     """
     return staged_from_deliveries(latest_sheet_deliveries(sheets, lines), tokens, fmt)
@@ -205,7 +206,10 @@ def _typed_columns(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
             out.append(F.when(ok, value).alias(c))
         else:
             out.append(F.col(c))
-    out += [F.col("extras"), F.col("date").alias("date_text"), "date_format", *keep, "header_token", "status"]
+    # The raw cells are kept only where the quarantine may need them (lines that give no observation).
+    no_obs = ~ok | F.col("_v_selling_price_vnd").isNull() | ~(F.abs(F.col("_v_selling_price_vnd")) < F.lit(float("inf")))
+    kept = [F.when(no_obs, F.col("cells")).alias("cells") if k == "cells" else F.col(k) for k in keep]
+    out += [F.col("extras"), F.col("date").alias("date_text"), "date_format", *kept, "header_token", "status"]
     return step2.select(*out)
 
 
