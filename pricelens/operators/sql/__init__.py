@@ -51,6 +51,7 @@ _PARTS.update({
     "selection_direction_reports": _SELW,
     "selection_volatility_reports": _SELW + ("selection_volatility_cte",),
     "selection_most_volatile_region": _SELW + ("selection_volatility_cte",),
+    "refresh_dashboard": _SELW + ("selection_volatility_cte",),
     "weekly_means_by_egg_type": _BASE + ("by_dimension_cte",),
     "weekly_means_by_market": _BASE + ("by_dimension_cte",),
     "direction_by_egg_type": _BASE + ("by_dimension_cte",),

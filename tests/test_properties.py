@@ -163,3 +163,28 @@ def test_week_end_is_sunday(spark, sf_small):
     weeks = reports.weekly_report(catalog.observations(spark, sf_small)).select("week_end").distinct().collect()
     assert all(r[0].weekday() == 6 for r in weeks)
     assert isinstance(weeks[0][0], dt.date)
+
+
+def test_approx_scale_decision_within_rank_tolerance(spark, sf_mid):
+    from pricelens.plans import queries
+    staged = catalog.cleaned(spark, sf_mid).read(spark, "staged").where("status = 'ok'")
+    prices = sorted(r[0] for r in staged.select("selling_price_vnd").dropna().collect())
+    row = queries.approx_price_scale_decision(spark, sf_mid).first()
+    n = len(prices)
+    assert row["n_prices"] == n
+    ranks = [i + 1 for i, p in enumerate(prices) if p == row["median_price"]]
+    assert min(abs(r - (n + 1) / 2) for r in ranks) <= max(1.0, 0.001 * n)
+    exact = queries.price_scale_decision(spark, sf_mid).first()
+    assert row["scaled"] == exact["scaled"] and row["factor"] == exact["factor"]
+    assert exact["median_price"] == float(np.median(prices))
+
+
+def test_approx_thresholds_within_rank_tolerance(spark, sf_mid):
+    from pricelens.plans import queries
+    devs = sorted(r[0] for r in queries.volatility_stats(spark, sf_mid).select("std_price").dropna().collect())
+    row = queries.approx_volatility_thresholds(spark, sf_mid).first()
+    n = len(devs)
+    assert row["n_regions"] == n
+    for q, p in ((row["q1"], 0.33), (row["q2"], 0.66)):
+        ks = [k for k, v in enumerate(devs) if v == q]
+        assert ks and min(abs(k - p * (n - 1)) for k in ks) <= max(1, 0.01 * n)
