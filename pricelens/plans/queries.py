@@ -20,6 +20,7 @@ from pricelens.plans.selections import SelectionReports
 from pricelens.sources.deliveries import current_sheets
 from pricelens.sources.deliveries import latest_sheet_deliveries as deliveries_of
 from pricelens.sources.sheet_reader import read_sheet_lines as reader_of
+from pricelens.sources.sheet_reader import rejected_sheets
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -53,6 +54,9 @@ def latest_sheet_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reader rows of the accepted sheets; sheets with an over-long line are recorded in a side table."""
+    t = catalog.tables(spark, tables_dir)
+    _publish(spark, rejected_sheets(deliveries_of(t.sheets, t.lines)), "rejected_sheets")
     return _reader_rows(spark, tables_dir)
 
 
@@ -195,8 +199,9 @@ def trailing_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observations in date order with their position, written in that order."""
     from pricelens.plans.export import observations_by_date as export
-    return export(_obs(spark, tables_dir))
+    return _publish(spark, export(_obs(spark, tables_dir)), "observations_by_date")
 
 
 # -- saved selections ------------------------------------------------------------
