@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
@@ -82,3 +82,38 @@ def exact_median(df: DataFrame, col: str) -> tuple[int, float | None]:
     a = value_at_rank(df, col, (n - 1) // 2)
     b = a if n % 2 == 1 else value_at_rank(df, col, n // 2)
     return n, (a + b) / 2
+
+
+def grouped_exact_median(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Exact median of ``col`` per ``key`` (mean of the two middle values for even counts).
+
+    No group is gathered in one task: rows are range-partitioned on
+    (key, value), so a group holding a large share of the rows is spread over
+    several ranges.  Each row's rank in its group is the number of the group's
+    rows in earlier ranges (a prefix sum over one small row per range and
+    group) plus its position within its own range; the median is read from the
+    rows whose rank is in the middle.  Returns ``key``, ``n`` and ``median``.
+    """
+    from pricelens.session import workspace
+
+    workspace(df.sparkSession)
+    values = df.select(F.col(key).alias("_k"), F.col(col).alias("_x")).where(F.col("_x").isNotNull())
+    ranged = (
+        values.repartitionByRange("_k", "_x")
+        .sortWithinPartitions("_k", "_x")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_part", "_k").orderBy("_x")) - 1)
+    counts = ranged.groupBy("_k", "_part").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_k", "_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(Window.partitionBy("_k")).alias("_n"),
+    )
+    ranked = local.join(offsets, ["_k", "_part"]).withColumn("_rank", F.col("_off") + F.col("_pos"))
+    middle = ranked.where(
+        (F.col("_rank") == F.floor((F.col("_n") - 1) / 2)) | (F.col("_rank") == F.floor(F.col("_n") / 2)))
+    return middle.groupBy(F.col("_k").alias(key)).agg(
+        F.first("_n").alias("n"), F.avg("_x").alias("median"))

@@ -188,3 +188,15 @@ def test_approx_thresholds_within_rank_tolerance(spark, sf_mid):
     for q, p in ((row["q1"], 0.33), (row["q2"], 0.66)):
         ks = [k for k, v in enumerate(devs) if v == q]
         assert ks and min(abs(k - p * (n - 1)) for k in ks) <= max(1, 0.01 * n)
+
+
+def test_grouped_exact_median_with_a_hot_group(spark):
+    from pricelens.operators.quantiles import grouped_exact_median
+    rnd = random.Random(5)
+    rows = [(1, float(rnd.randint(0, 400))) for _ in range(5001)]
+    rows += [(2, float(v)) for v in (3, 1, 2, 10)] + [(3, 7.0), (3, None)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {r["g"]: (r["n"], r["median"]) for r in grouped_exact_median(df, "g", "x").collect()}
+    for g in (1, 2, 3):
+        xs = [x for k, x in rows if k == g and x is not None]
+        assert got[g] == (len(xs), float(np.median(xs)))
