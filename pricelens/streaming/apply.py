@@ -41,7 +41,10 @@ QUARANTINE_SCHEMA = "sheet_id bigint, line_no int, reason string, raw_price stri
 WEEKLY_PARTS_SCHEMA = "region string, week_end date, n bigint, s double"
 REGION_PARTS_SCHEMA = "region string, n bigint, s double"
 OPTION_PARTS_SCHEMA = "dimension string, value string, n bigint"
-SHEET_PARTS_SCHEMA = "sheet_id bigint, received_at timestamp_ntz, max_date timestamp_ntz"
+SHEET_PARTS_SCHEMA = "sheet_id bigint, received_at timestamp_ntz, max_date timestamp_ntz, bucket int"
+LATE_SCHEMA = ("sheet_id bigint, line_no int, date timestamp_ntz, watermark timestamp_ntz, "
+               "received_at timestamp_ntz")
+LATE_ALLOWED_DAYS = 14
 DAY_CELL_SCHEMA = (
     "region string, egg_type string, market string, week_end date, day date, n bigint, s double, "
     "mean double, m2 double, min_date timestamp_ntz, max_date timestamp_ntz"
@@ -87,7 +90,7 @@ def apply_deliveries(state: BucketState, deliveries: DataFrame, batch_key: str)
     nb = man.n_buckets
     incoming = deliveries.select(*DELIVERY_COLUMNS).withColumn("_bucket", bucket_of(F.col("file_path"), nb))
     touched = sorted(int(r[0]) for r in incoming.select("_bucket").distinct().collect())
-    buckets = {k: dict(v) for k, v in man.buckets.items()}
+    buckets = {k: {**v, "tables": dict(v.get("tables", {}))} for k, v in man.buckets.items()}
     vdir = state.version_dir(batch_key.replace(":", "").replace(" ", "T"), uuid.uuid4().hex[:8])
 
     if touched:
@@ -128,11 +131,55 @@ def apply_deliveries(state: BucketState, deliveries: DataFrame, batch_key: str)
                 buckets[str(b)]["tables"][t] = (
                     _bucket_path(spark, f"{vdir}/derived/{t}", b) if staged_paths else None)
 
+    _update_late_rows(state, man, buckets, set(touched), factor != man.factor, f"{vdir}/late")
     new = Manifest(man.seq + 1, batch_key, nb, factor, scaled, buckets)
     state.commit(new)
     return new
 
 
+def _update_late_rows(state: BucketState, old: Manifest, buckets: dict, touched: set[int], rebuilt_all: bool,
+                      out: str) -> None:
+    """Refresh the late-row side table for the sheets whose watermark may have changed.
+
+    Sheets are ordered by arrival (received_at, sheet_id).  Only sheets at or
+    after the earliest sheet added or removed by this batch can get a new
+    watermark; earlier sheets keep their late rows.  With arrivals in order
+    that is just the batch's own sheets.
+    """
+    from pricelens.streaming.reports import late_lines
+
+    spark = state.spark
+    for b, info in buckets.items():
+        info["tables"]["late_parts"] = old.buckets.get(b, {}).get("tables", {}).get("late_parts")
+    new = Manifest(old.seq + 1, None, old.n_buckets, None, None, buckets)
+    sheets = state.read(new, "sheet_parts", SHEET_PARTS_SCHEMA)
+    start = None
+    if not rebuilt_all and old.buckets:
+        before = state.read(old, "sheet_parts", SHEET_PARTS_SCHEMA, touched).select("sheet_id", "received_at")
+        after = state.read(new, "sheet_parts", SHEET_PARTS_SCHEMA, touched).select("sheet_id", "received_at")
+        changed = before.unionByName(after).groupBy("sheet_id", "received_at").count().where("count = 1")
+        first = changed.agg(F.min(F.struct("received_at", "sheet_id")).alias("m")).first()["m"]
+        if first is None:
+            return
+        start = (first["received_at"], first["sheet_id"])
+    if start is None:
+        at_or_after = F.lit(True)
+    else:
+        ts = F.lit(start[0].isoformat(sep=" ")).cast("timestamp_ntz")
+        at_or_after = (F.col("received_at") > ts) | ((F.col("received_at") == ts) & (F.col("sheet_id") >= start[1]))
+    prior = sheets.where(~at_or_after).agg(F.max("max_date")).first()[0] if start is not None else None
+    affected = sheets.where(at_or_after)
+    hit = sorted(int(r[0]) for r in affected.select("bucket").distinct().collect())
+    obs = state.read(new, "observations", OBSERVATION_SCHEMA, set(hit))
+    fresh = late_lines(affected, obs, LATE_ALLOWED_DAYS, prior)
+    keep_old = state.read(old, "late_parts", LATE_SCHEMA, set(hit)).where(~at_or_after)
+    rows = fresh.unionByName(keep_old).join(sheets.select("sheet_id", F.col("bucket").alias("_bucket")), "sheet_id")
+    _write_buckets(rows, out)
+    for b, info in buckets.items():
+        if int(b) in hit:
+            info["tables"]["late_parts"] = _bucket_path(spark, out, int(b))
+
+
 def _derive(spark, staged: DataFrame, factor: float | None, nb: int, out: str) -> None:
     """Write observations, quarantine and partial aggregates for the given staged buckets."""
     f = F.lit(factor).cast("double")
@@ -160,4 +207,5 @@ def _derive(spark, staged: DataFrame, factor: float | None, nb: int, out: str) -
         f"{out}/day_cells")
     sheets = staged.groupBy("_bucket", "sheet_id").agg(F.first("received_at").alias("received_at"))
     dates = o.groupBy("sheet_id").agg(F.max("date").alias("max_date"))
-    _write_buckets(sheets.join(dates, "sheet_id", "left"), f"{out}/sheet_parts")
+    _write_buckets(sheets.join(dates, "sheet_id", "left").withColumn("bucket", F.col("_bucket")),
+                   f"{out}/sheet_parts")

@@ -20,12 +20,11 @@ from pricelens.plans import storage
 from pricelens.operators.volatility import label_volatility, volatility_stats
 from pricelens.plans.selections import SelectionReports
 from pricelens.streaming.apply import (
-    DAY_CELL_SCHEMA, OBSERVATION_SCHEMA, OPTION_PARTS_SCHEMA, QUARANTINE_SCHEMA, REGION_PARTS_SCHEMA, SHEET_PARTS_SCHEMA,
+    DAY_CELL_SCHEMA, LATE_ALLOWED_DAYS, LATE_SCHEMA, OBSERVATION_SCHEMA, OPTION_PARTS_SCHEMA, QUARANTINE_SCHEMA, REGION_PARTS_SCHEMA, SHEET_PARTS_SCHEMA,
     WEEKLY_PARTS_SCHEMA,
 )
 from pricelens.streaming.state import BucketState, Manifest
 
-LATE_ALLOWED_DAYS = 14
 
 
 class StateView:
@@ -91,6 +90,9 @@ class StateView:
         return SelectionReports(None, selections, cells=self.selection_cells(selections)).direction_reports()
 
     def late_lines(self, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
+        """Late rows: kept up to date batch by batch for the default allowance, recomputed otherwise."""
+        if allowed_days == LATE_ALLOWED_DAYS:
+            return self.state.read(self.manifest, "late_parts", LATE_SCHEMA)
         return late_lines(self.state.read(self.manifest, "sheet_parts", SHEET_PARTS_SCHEMA),
                           self.observations(), allowed_days)
 
@@ -100,12 +102,15 @@ def _ntz(value: datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def late_lines(sheet_parts: DataFrame, obs: DataFrame, allowed_days: int = LATE_ALLOWED_DAYS) -> DataFrame:
+def late_lines(sheet_parts: DataFrame, obs: DataFrame, allowed_days: int = LATE_ALLOWED_DAYS,
+               prior_max=None) -> DataFrame:
     """Observations dated before their sheet's watermark.
 
     Sheets are taken in arrival order (received_at, then sheet_id); a sheet's
     watermark is the latest observation date of all earlier sheets minus
-    ``allowed_days``.  The running maximum is a distributed prefix scan: the
+    ``allowed_days``; ``prior_max`` is the latest date of sheets that arrived
+    before all of ``sheet_parts``, when only a tail of the arrival order is
+    given.  The running maximum is a distributed prefix scan: the
     one-row-per-sheet table is range-partitioned in arrival order, each range
     computes its own running maximum, and the maxima of earlier ranges (one
     row per range) are added back.
@@ -128,7 +133,9 @@ def late_lines(sheet_parts: DataFrame, obs: DataFrame, allowed_days: int = LATE_
     )
     marks = local.join(F.broadcast(earlier), "_range").select(
         "sheet_id", "received_at",
-        (F.greatest("_prefix", "_before") - F.make_dt_interval(days=F.lit(allowed_days))).alias("watermark"),
+        (F.greatest("_prefix", "_before", _ntz(prior_max) if prior_max is not None
+                    else F.lit(None).cast("timestamp_ntz"))
+         - F.make_dt_interval(days=F.lit(allowed_days))).alias("watermark"),
     )
     return obs.join(marks, "sheet_id").where(
         F.col("date").isNotNull() & (F.col("date") < F.col("watermark"))

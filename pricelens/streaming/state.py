@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.plans import storage
 
 BUCKET_TABLES = ("lines", "staged", "observations", "quarantine", "weekly_parts", "region_parts",
-                 "option_parts", "sheet_parts", "day_cells")
+                 "option_parts", "sheet_parts", "day_cells", "late_parts")
 
 
 @dataclass
