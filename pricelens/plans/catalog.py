@@ -35,3 +35,10 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir).selections
+
+
+def forget(spark: SparkSession, tables_dir: str | None = None) -> None:
+    """Drop the remembered cleaning run (for one folder, or all), e.g. after the input tables changed."""
+    app = spark.sparkContext.applicationId
+    for key in [k for k in _RUNS if k[0] == app and (tables_dir is None or k[1].endswith(tables_dir.rstrip("/")))]:
+        del _RUNS[key]
