@@ -63,6 +63,7 @@ def test_wider_window_never_loses_rows(spark, sf_small):
 
 def test_selection_labels_ignore_region(spark, sf_small):
     obs = catalog.observations(spark, sf_small)
+    # Made-up saved selections that differ only in region.
     sels = spark.createDataFrame(
         [(1, 60, None, None, None), (2, 60, "Southeast", None, None), (3, 60, "Red River Delta", None, None)],
         "selection_id bigint, window_days int, region string, egg_type string, market string")
@@ -76,6 +77,7 @@ def test_selection_labels_ignore_region(spark, sf_small):
 def test_selection_report_equals_single_view(spark, sf_small):
     obs = catalog.observations(spark, sf_small)
     sel = Selection(90, "Southeast", None, None)
+    # A made-up saved selection.
     sels = spark.createDataFrame([(7, 90, "Southeast", None, None)],
                                  "selection_id bigint, window_days int, region string, egg_type string, market string")
     many = {r["region"]: (r["direction"], r["change_pct"])
@@ -192,6 +194,7 @@ def test_approx_thresholds_within_rank_tolerance(spark, sf_mid):
 
 def test_grouped_exact_median_with_a_hot_group(spark):
     from pricelens.operators.quantiles import grouped_exact_median
+    # Made-up values: group 1 holds almost all rows.
     rnd = random.Random(5)
     rows = [(1, float(rnd.randint(0, 400))) for _ in range(5001)]
     rows += [(2, float(v)) for v in (3, 1, 2, 10)] + [(3, 7.0), (3, None)]

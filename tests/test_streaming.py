@@ -105,6 +105,7 @@ def test_day_cells_decide_windows_exactly(spark):
     deliveries = spark.createDataFrame(
         rows, "sheet_id bigint, file_path string, received_at timestamp_ntz, line_no int, cells array<string>")
     man = apply_deliveries(state, deliveries, "one")
+    # Made-up selections: two windows around the boundary day and all time.
     sels = spark.createDataFrame([(1, 30, None, None, None), (2, 31, None, None, None), (3, None, None, None, None)],
                                  "selection_id bigint, window_days int, region string, egg_type string, market string")
     view = StateView(state, man)
