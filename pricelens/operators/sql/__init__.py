@@ -88,6 +88,7 @@ for _name, _same in _STREAM_SAME_AS.items():
 _PARTS["stream_late_lines"] = _BASE
 _PARTS["read_csv_sheets"] = _BASE
 _PARTS["source_quality_report"] = _BASE
+_PARTS["egg_type_premium"] = _BASE
 _PARTS["market_price_spread"] = _BASE + ("by_dimension_cte",)
 
 _FINAL = {"volatility_report": "baseline_volatility_levels"}

@@ -413,3 +413,7 @@ def source_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sweeps.market_price_spread(_obs(spark, tables_dir))
+
+
+def egg_type_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sweeps.egg_type_premium(_obs(spark, tables_dir))

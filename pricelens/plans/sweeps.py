@@ -68,3 +68,17 @@ def market_price_spread(obs: DataFrame) -> DataFrame:
     )
     return spread.where(F.col("n_markets") >= 2).withColumn(
         "high_low_ratio", F.try_divide(F.col("high_market_price"), F.col("low_market_price")))
+
+
+def egg_type_premium(obs: DataFrame, base_type: str = "General egg prices") -> DataFrame:
+    """Per region, month and egg type: mean price and its ratio to the region's ``base_type`` mean that month."""
+    month = F.trunc(F.to_date("date"), "MM").alias("month")
+    means = (
+        obs.where(F.col("date").isNotNull() & F.col("region").isNotNull())
+        .groupBy("region", month, "egg_type")
+        .agg(F.avg("price_vnd").alias("avg_price"), F.count(F.lit(1)).alias("n_rows"))
+    )
+    base = means.where(F.col("egg_type") == F.lit(base_type)).select(
+        "region", "month", F.col("avg_price").alias("base_price"))
+    return means.join(base, ["region", "month"], "left").withColumn(
+        "premium_ratio", F.try_divide(F.col("avg_price"), F.col("base_price")))
