@@ -3,7 +3,8 @@
 import pytest
 
 from pricelens.operators import reports
-from pricelens.operators.cleaning import clean_price_sheets, staged_lines
+from pricelens.operators.cleaning import clean_price_sheets, staged_from_deliveries, staged_lines
+from pricelens.sources.deliveries import latest_sheet_deliveries
 from pricelens.operators.selection import Selection
 from pricelens.plans import catalog
 from pricelens.plans.selections import SelectionReports
@@ -37,15 +38,23 @@ def test_reports_run_without_python(spark, sf_small, obs, build):
 
 def test_cleaning_shuffles_and_sorts_lines_once(spark, sf_small):
     t = load_price_tables(spark, sf_small)
-    plan = plan_of(staged_lines(t.sheets, t.lines))
+    plan = plan_of(staged_from_deliveries(latest_sheet_deliveries(t.sheets, t.lines)))
     assert not any(node in plan for node in PYTHON_NODES)
-    lines_path = plan.split("FileScan parquet [sheet_id")[0]
     exchanges = [ln for ln in plan.split("\n") if "Exchange" in ln and "Broadcast" not in ln]
     # lines by sheet, current sheets by sheet, sheets by file path
     assert len(exchanges) <= 3
     sorts = [ln for ln in plan.split("\n") if " Sort [sheet_id" in ln]
     assert len(sorts) == 1 and "line_no" in sorts[0]
-    assert lines_path
+
+
+def test_hot_sheet_path_has_no_window(spark, sf_small):
+    from pricelens.operators.cleaning import _staged_without_windows
+
+    t = load_price_tables(spark, sf_small)
+    deliveries = t.lines.join(t.sheets.select("sheet_id", "file_path", "received_at"), "sheet_id")
+    plan = plan_of(_staged_without_windows(deliveries.dropDuplicates(["sheet_id", "line_no"]), (), None))
+    assert "Window [" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_dimension_filter_reaches_parquet_scan(spark, obs):
