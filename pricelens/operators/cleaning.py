@@ -142,11 +142,15 @@ def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] =
     sheet.  A sheet with more than ``hot_sheet_lines`` lines would put all its
     lines into one task that way, so such hot sheets take a path without
     windows: their facts are partial aggregates joined back by broadcast.  At
-    most ``lines / hot_sheet_lines`` sheets can be hot, which bounds the
-    broadcast list of hot sheet ids.
+    most ``lines / hot_sheet_lines`` sheets can be hot, which bounds the list
+    of hot sheet ids that is collected and broadcast; finding them costs one
+    scan of the ``sheet_id`` column.
     """
     sizes = lines.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(sizes.where(F.col("_n") > hot_sheet_lines).select("sheet_id"))
+    hot_ids = [r[0] for r in sizes.where(F.col("_n") > hot_sheet_lines).select("sheet_id").collect()]
+    if not hot_ids:
+        return staged_from_deliveries(latest_sheet_deliveries(sheets, lines), tokens, fmt)
+    hot = F.broadcast(lines.sparkSession.createDataFrame([(i,) for i in hot_ids], "sheet_id bigint"))
     normal = staged_from_deliveries(
         latest_sheet_deliveries(sheets, lines.join(hot, "sheet_id", "left_anti")), tokens, fmt)
     hot_lines = lines.join(hot, "sheet_id", "left_semi")
