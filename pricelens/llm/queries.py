@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.llm.quality import judge_quality
+from pricelens.llm.secrets import BASE_KINDS, listed, scan_secrets, with_secrets
+from pricelens.llm.sharding import shard_documents
 from pricelens.llm.tables import read_table
 
 
@@ -15,3 +18,35 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lost_percent",
     )
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts and places by pattern, and how many look live."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    placed = with_secrets(docs, scan_secrets(docs))
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return placed.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: ~s["widely_copied"])).cast("long").alias("n_live"),
+    )
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, equal texts together."""
+    sharded = shard_documents(read_table(spark, tables_dir, "documents"), 8)
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
