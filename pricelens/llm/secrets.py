@@ -26,7 +26,7 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     # A bare value without a keyword; it counts as a secret only while few owners have it.
-    ("bare", r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{24,}", 0, 24),
+    ("bare", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24),
 )
 BASE_KINDS = tuple(k[0] for k in KINDS[:3])
 #: Values of this many distinct owners or more are widely copied examples.
