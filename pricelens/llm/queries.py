@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.decontaminate import find_leaks
+from pricelens.llm.licenses import scan_licenses
+from pricelens.llm.pieces import decode_pieces, encode_pieces, load_model
 from pricelens.llm.quality import judge_quality
 from pricelens.llm.secrets import BASE_KINDS, listed, scan_secrets, with_secrets
 from pricelens.llm.sharding import shard_documents
 from pricelens.llm.tables import read_table
+from pricelens.llm.toxicity import learn_grammar, score_toxicity
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,3 +54,42 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, learn_grammar(docs, labels))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, exactly or with a few edits."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences and licence notices in documents."""
+    return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text."""
+    model = load_model()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(docs, model), model, text="decoded")
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").alias("n_pieces"),
+        "piece_ids",
+        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"),
+    )
