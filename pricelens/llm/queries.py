@@ -11,6 +11,7 @@ from pricelens.llm.pieces import decode_pieces, encode_pieces, load_model
 from pricelens.llm.quality import judge_quality
 from pricelens.llm.secrets import BASE_KINDS, listed, scan_secrets, with_secrets
 from pricelens.llm.sharding import shard_documents
+from pricelens.llm.similarity import near_duplicates
 from pricelens.llm.tables import read_table
 from pricelens.llm.toxicity import learn_grammar, score_toxicity
 
@@ -93,3 +94,8 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         "piece_ids",
         F.col("decoded").eqNullSafe(F.col("text")).alias("exact"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
