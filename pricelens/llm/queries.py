@@ -9,6 +9,7 @@ from pricelens.llm.decontaminate import find_leaks
 from pricelens.llm.licenses import scan_licenses
 from pricelens.llm.pieces import decode_pieces, encode_pieces, load_model
 from pricelens.llm.quality import judge_quality
+from pricelens.llm.repeats import BYTES, WORDS, remove_repeats
 from pricelens.llm.secrets import BASE_KINDS, listed, scan_secrets, with_secrets
 from pricelens.llm.sharding import shard_documents
 from pricelens.llm.similarity import near_duplicates
@@ -99,3 +100,17 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text without the 50-byte strings of earlier documents."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), BYTES)
+    return cut.select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text without the 50-word passages of earlier documents."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), WORDS)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -167,10 +167,24 @@ def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
         judged = keep(distances(pairs.distinct(), sets), "pivot-distances")
         links = judged.where("linked").select("doc_id", "pivot")
         found = links if found is None else found.unionAll(links)
-        either = judged.unionAll(judged.select(F.col("pivot").alias("doc_id"), F.col("doc_id").alias("pivot"), "distance", "linked"))
+        labels = keep(components(found), "labels")
+        told = (
+            judged.join(labels.toDF("doc_id", "one"), "doc_id", "left")
+            .join(labels.toDF("pivot", "other"), "pivot", "left")
+            .select(
+                "doc_id",
+                "pivot",
+                "distance",
+                "linked",
+                (F.coalesce("one", "doc_id") != F.coalesce("other", "pivot")).alias("apart"),
+            )
+        )
+        either = told.unionAll(
+            told.select(F.col("pivot").alias("doc_id"), F.col("doc_id").alias("pivot"), "distance", "linked", "apart")
+        )
         measured = met.select("token", "doc_id", "pivot", "open").join(either, ["doc_id", "pivot"])
-        # The nearest document outside of the pivot's ball bounds the members that it speaks for.
-        outside = measured.where("not linked").groupBy("token", "pivot").agg(F.min("distance").alias("outside"))
+        # The nearest document of another component bounds the members that it speaks for.
+        outside = measured.where("apart").groupBy("token", "pivot").agg(F.min("distance").alias("outside"))
         covered = (
             measured.where("linked")
             .join(outside, ["token", "pivot"], "left")
@@ -179,8 +193,15 @@ def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
         )
         done = covered.unionAll(pivots.select("token", F.col("pivot").alias("doc_id"))).distinct()
         left = members.join(done, ["token", "doc_id"], "left_anti")
-        # A single document has nobody left to meet.
-        several = left.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
+        # Further links within one component would tell nothing new.
+        labelled = left.join(labels.toDF("doc_id", "component"), "doc_id", "left")
+        component = F.coalesce("component", "doc_id")
+        several = (
+            labelled.groupBy("token")
+            .agg(F.min(component).alias("low"), F.max(component).alias("high"))
+            .where("low < high")
+            .select("token")
+        )
         members = keep(left.join(several, "token"), "regions")
         round_no += 1
     return found if found is not None else regions.select("doc_id", F.col("doc_id").alias("pivot")).limit(0)
