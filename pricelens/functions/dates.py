@@ -20,10 +20,13 @@ def parse_with_format(text: Column, fmt: str) -> Column:
     """Timestamp without time zone for a text in exactly this format, else null.
 
     Spark's parser is strict: the whole text must match and name a real
-    calendar date.  The session time zone is applied and removed again, so the
-    wall-clock value is kept (use a zone without daylight saving, such as UTC).
+    calendar date.  No time zone takes part, so a clock change never moves a date.
     """
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    if "HH" not in fmt:
+        return F.try_to_date(text, fmt).cast("timestamp_ntz")
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{fmt} Z"))
+    seconds = F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds
 
 
 def _could_match(text: Column, fmt: str) -> Column:

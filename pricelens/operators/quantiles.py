@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-MAX_ROUNDS = 64
 
 
 def _log_scale(x: Column) -> Column:
@@ -40,9 +39,8 @@ def value_at_rank(df: DataFrame, col: str, rank: int, buckets: int = BUCKETS) ->
         raise ValueError(f"rank {rank} outside 0..{(stats['n'] if stats else 0) - 1}")
     lo, hi, r = stats["lo"], stats["hi"], rank
     linear = False
-    for _ in range(MAX_ROUNDS):
-        if lo == hi:
-            return lo
+    # The least and the greatest value fall into different buckets, so every round narrows the range.
+    while lo != hi:
         v = F.col("x")
         flo, fhi = _log_value(lo), _log_value(hi)
         if flo == fhi or (linear and math.isfinite(hi - lo)):

@@ -1,7 +1,7 @@
 """Named inputs of the report jobs: raw tables under a folder and the cleaned observations.
 
 ``cleaned(spark, tables_dir)`` runs the cleaning job once per session and
-input folder and returns its outputs; later reports in the same session read
+state of the input files and returns its outputs; later reports in the same session read
 the written observations table, as the dashboard reads its cached table.
 """
 
@@ -12,17 +12,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.plans.cleaning_job import CleaningOutputs, run_cleaning_job
+from pricelens.plans.storage import filesystem
 from pricelens.sources.tables import PriceTables, load_price_tables
 
-_RUNS: dict[tuple[str, str], CleaningOutputs] = {}
+_RUNS: dict[tuple[str, str, tuple], CleaningOutputs] = {}
 
 
 def tables(spark: SparkSession, tables_dir: str) -> PriceTables:
     return load_price_tables(spark, tables_dir)
 
 
+def _folder(tables_dir: str) -> str:
+    return os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir.rstrip("/")
+
+
+def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Names, sizes and times of the raw tables' files: new deliveries change it."""
+    state = []
+    for name in ("price_sheets", "price_lines"):
+        fs, path, _ = filesystem(spark, f"{tables_dir}/{name}.parquet")
+        state += sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
+    return tuple(state)
+
+
 def cleaned(spark: SparkSession, tables_dir: str) -> CleaningOutputs:
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
+    key = (spark.sparkContext.applicationId, _folder(tables_dir), _file_state(spark, tables_dir))
     if key not in _RUNS:
         t = tables(spark, tables_dir)
         _RUNS[key] = run_cleaning_job(spark, t.sheets, t.lines)
@@ -40,5 +54,5 @@ def selections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forget(spark: SparkSession, tables_dir: str | None = None) -> None:
     """Drop the remembered cleaning run (for one folder, or all), e.g. after the input tables changed."""
     app = spark.sparkContext.applicationId
-    for key in [k for k in _RUNS if k[0] == app and (tables_dir is None or k[1].endswith(tables_dir.rstrip("/")))]:
+    for key in [k for k in _RUNS if k[0] == app and (tables_dir is None or k[1] == _folder(tables_dir))]:
         del _RUNS[key]
