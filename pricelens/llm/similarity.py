@@ -2,7 +2,8 @@
 
 Jaccard distance is a metric, so a pivot tells much about what lies near it.  The
 join first files documents under the rarest shingles that they share with others;
-documents with too few shared shingles have no neighbour and leave at once.  Within
+documents with too few shared shingles have no neighbour and leave at once.  Small
+sketches of the sets settle that for most documents, whole sets for the rest.  Within
 each such region pivots are compared with all members.  By the triangle inequality
 a member at distance a from a pivot can only link to documents within a + r of it;
 when no other document lies in that window, the pivot speaks for the member.  All
@@ -104,15 +105,15 @@ def rare_regions(sketches: DataFrame) -> DataFrame:
 
 def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set((t.as_py() or "").encode().lower(), SHINGLE_WORDS).tobytes() for t in batch["text"]]
-        yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+        sets = [shingle_set((t.as_py() or "").encode().lower(), SHINGLE_WORDS).view(np.int64) for t in batch["text"]]
+        yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
     """Shared shingles of two sets in each row."""
 
     def shared(a: pa.Scalar, b: pa.Scalar) -> int:
-        x, y = (np.frombuffer(s.as_py(), U64) for s in (a, b))
+        x, y = (s.values.to_numpy().view(U64) for s in (a, b))
         place = np.searchsorted(x, y)
         place[place == len(x)] = 0
         return int((x[place] == y).sum()) if len(x) else 0
@@ -125,7 +126,7 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     joined = pairs.join(sets, "doc_id").join(
         sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot"
     )
-    total = F.length("shingles") / 8 + F.length("pivot_shingles") / 8
+    total = F.size("shingles") + F.size("pivot_shingles")
     shared = F.arrow_udf(overlaps, "long")("shingles", "pivot_shingles")
     counted = joined.select("doc_id", "pivot", shared.alias("shared"), total.alias("total"))
     union = F.col("total") - F.col("shared")
@@ -140,21 +141,23 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """``doc_id, pivot``: links that connect all documents of a region that any links connect.
 
-    Each round compares every member of a region with its pivots, twice as many as in
-    the round before.  Pivots are then done, and so are members whose whole window
-    the pivot's links cover.  A group of copies, however large, ends in one round.
+    Each round compares every member of a region with its pivots, four times as many as
+    in the round before.  Pivots are then done, and so are members whose whole window
+    the pivot's links cover.  Only links between components still matter, and each has
+    an end outside the region's largest one, so pivots come from there.  A large group of
+    near copies is thus compared with its few outsiders, not with itself.
     """
     reach = 1 - SIMILAR[0] / SIMILAR[1]
     found = None
-    members = keep(regions.withColumn("open", F.lit(True)), "regions")
+    members = keep(regions.withColumn("outer", F.lit(True)), "regions")
     round_no = 0
-    while members.where("open").limit(1).count():
+    while members.limit(1).count():
         order = F.xxhash64("doc_id", F.lit(round_no))
-        # The leading documents in random order; at least the first.
-        spread = members.where("open").groupBy("token").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-        bound = F.lit(-(2.0**63)) + F.lit(2.0**64 * ((1 << round_no) - 1)) / F.col("size")
+        # The leading outsiders in random order; at least the first.
+        spread = members.where("outer").groupBy("token").agg(F.min(order).alias("first"), F.count("*").alias("size"))
+        bound = F.lit(-(2.0**63)) + F.lit(2.0**64 * ((1 << 2 * round_no) - 1)) / F.col("size")
         pivots = (
-            members.where("open")
+            members.where("outer")
             .join(spread, "token")
             .where((order == F.col("first")) | (order.cast("double") < bound))
             .select("token", F.col("doc_id").alias("pivot"), F.col("n").alias("pivot_n"))
@@ -182,7 +185,7 @@ def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
         either = told.unionAll(
             told.select(F.col("pivot").alias("doc_id"), F.col("doc_id").alias("pivot"), "distance", "linked", "apart")
         )
-        measured = met.select("token", "doc_id", "pivot", "open").join(either, ["doc_id", "pivot"])
+        measured = met.select("token", "doc_id", "pivot").join(either, ["doc_id", "pivot"])
         # The nearest document of another component bounds the members that it speaks for.
         outside = measured.where("apart").groupBy("token", "pivot").agg(F.min("distance").alias("outside"))
         covered = (
@@ -194,15 +197,19 @@ def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
         done = covered.unionAll(pivots.select("token", F.col("pivot").alias("doc_id"))).distinct()
         left = members.join(done, ["token", "doc_id"], "left_anti")
         # Further links within one component would tell nothing new.
-        labelled = left.join(labels.toDF("doc_id", "component"), "doc_id", "left")
-        component = F.coalesce("component", "doc_id")
-        several = (
-            labelled.groupBy("token")
-            .agg(F.min(component).alias("low"), F.max(component).alias("high"))
-            .where("low < high")
-            .select("token")
+        labelled = left.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")
         )
-        members = keep(left.join(several, "token"), "regions")
+        largest = (
+            labelled.groupBy("token", "component")
+            .agg(F.count("*").alias("size"))
+            .groupBy("token")
+            .agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
+            .where("components > 1")
+            .select("token", F.col("largest.component").alias("largest"))
+        )
+        outer = (F.col("component") != F.col("largest")).alias("outer")
+        members = keep(labelled.join(largest, "token").select("token", "doc_id", "n", outer), "regions")
         round_no += 1
     return found if found is not None else regions.select("doc_id", F.col("doc_id").alias("pivot")).limit(0)
 
@@ -225,12 +232,13 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         "doc_id", "n", "level", "tokens"
     )
     one_each = keep(chosen.dropDuplicates(["doc_id", "level"]), "set-sketches")
-    regions = keep(rare_regions(one_each), "rare-regions")
-    needed = regions.select("doc_id").distinct()
+    needed = rare_regions(one_each).select("doc_id").distinct()
     sets = keep(
-        texts.join(needed, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(set_batches, "doc_id long, shingles binary"),
+        texts.join(needed, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(set_batches, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
+    whole_sets = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), F.lit(0).alias("level"), F.col("shingles").alias("tokens"))
+    regions = rare_regions(whole_sets)
     groups = components(pivot_links(regions, sets))
     first_component = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id")
