@@ -19,12 +19,12 @@ from pricelens.session import workspace
 from pricelens.functions.dates import guess_format, parse_by_format_column
 from pricelens.functions.numbers import PLAIN_DECIMAL
 from pricelens.functions.text import TEXT_NULL_WORDS, null_na_token, strip_unicode
-from pricelens.sources.deliveries import current_sheets, latest_sheet_deliveries
+from pricelens.sources.deliveries import latest_sheet_deliveries
 from pricelens.sources.sheet_reader import LAYOUT, positional_columns, sheet_lines_with_flags
 
 # Substrings that mark a first data row as a second header row (tested on the
 # lower-cased cells).
-HEADER_TOKENS = ("date", "region", "selling", "selling_price", "selling_price_vnd", "market", "egg")
+HEADER_TOKENS = ("date", "region", "selling", "market", "egg")
 
 NUMERIC_COLUMNS = ("selling_price_vnd", "feed_cost_vnd", "quantity_sold", "buying_price_vnd")
 TEXT_COLUMNS = ("market", "region", "egg_type", "buyer_type", "weather", "event_impact", "unit")
@@ -123,12 +123,8 @@ def normalize_text_cells(rows: DataFrame) -> DataFrame:
     return trimmed.select("sheet_id", "line_no", *out)
 
 
-# Sheets with more lines than this are cleaned without per-sheet windows (see staged_lines).
-HOT_SHEET_LINES = 1_000_000
-
-
 def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
-                 fmt: str | None = None, hot_sheet_lines: int = HOT_SHEET_LINES) -> DataFrame:
+                 fmt: str | None = None) -> DataFrame:
     """Every non-blank line of every current sheet, with its fate and parsed values.
 
     ``status`` is ``header`` (line 0), ``overlong_sheet``, ``embedded_header``
@@ -137,30 +133,8 @@ def staged_lines(sheets: DataFrame, lines: DataFrame, tokens: tuple[str, ...] =
     quarantine and its load report; rows that give no observation keep their
     raw ``cells``, and all rows keep ``raw_price`` (the selling-price cell as
     written), ``file_path``, ``received_at`` and the sheet ``width``.
-
-    Ordinary sheets are cleaned with per-sheet windows after one shuffle by
-    sheet.  A sheet with more than ``hot_sheet_lines`` lines would put all its
-    lines into one task that way, so such hot sheets take a path without
-    windows: their facts are partial aggregates joined back by broadcast.  At
-    most ``lines / hot_sheet_lines`` sheets can be hot, which bounds the list
-    of hot sheet ids that is collected and broadcast; finding them costs one
-    scan of the ``sheet_id`` column.
     """
-    sizes = lines.groupBy("sheet_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot_ids = [r[0] for r in sizes.where(F.col("_n") > hot_sheet_lines).select("sheet_id").collect()]
-    if not hot_ids:
-        return staged_from_deliveries(latest_sheet_deliveries(sheets, lines), tokens, fmt)
-    hot = F.broadcast(lines.sparkSession.createDataFrame([(i,) for i in hot_ids], "sheet_id bigint"))
-    normal = staged_from_deliveries(
-        latest_sheet_deliveries(sheets, lines.join(hot, "sheet_id", "left_anti")), tokens, fmt)
-    hot_lines = lines.join(hot, "sheet_id", "left_semi")
-    current_hot = F.broadcast(current_sheets(sheets).join(hot, "sheet_id", "left_semi"))
-    hot_deliveries = (
-        hot_lines.select("sheet_id", "line_no", "cells").join(current_hot, "sheet_id")
-        .dropDuplicates(["sheet_id", "line_no"])
-        .select("file_path", "sheet_id", "received_at", "line_no", "cells")
-    )
-    return normal.unionByName(_staged_without_windows(hot_deliveries, tokens, fmt))
+    return staged_from_deliveries(latest_sheet_deliveries(sheets, lines), tokens, fmt)
 
 
 def _marked(flagged: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
@@ -189,12 +163,6 @@ def _marked(flagged: DataFrame, tokens: tuple[str, ...]) -> DataFrame:
 _KEEP = ("file_path", "received_at", "cells", "raw_price", "width", "overlong_sheet")
 
 
-def _finish(marked: DataFrame, sheet_fmt: Column) -> DataFrame:
-    marked = marked.withColumn("date_format", F.when(F.col("status") == "ok", sheet_fmt))
-    rows = positional_columns(marked, keep=_KEEP + ("header_token", "status", "date_format"))
-    return _typed_columns(rows, _KEEP)
-
-
 def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEADER_TOKENS,
                            fmt: str | None = None) -> DataFrame:
     """:func:`staged_lines` for lines already resolved to current deliveries (partitioned by sheet).
@@ -211,35 +179,9 @@ def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEAD
         sheet_fmt = guess_format(F.first(F.col("_date_cell"), ignorenulls=True).over(_whole_sheet()))
     else:
         sheet_fmt = F.lit(fmt)
-    return _finish(marked, sheet_fmt)
-
-
-def _staged_without_windows(deliveries: DataFrame, tokens: tuple[str, ...], fmt: str | None) -> DataFrame:
-    """The same rows as :func:`staged_from_deliveries`, with sheet facts from partial aggregates.
-
-    For hot sheets only: the fact tables have one row per hot sheet, so they
-    are broadcast back to the lines and no step gathers a sheet in one task.
-    """
-    n_cells = F.size("cells")
-    is_data = (F.col("line_no") > 0) & (n_cells > 0)
-    facts = deliveries.groupBy("sheet_id").agg(
-        F.max(F.when(F.col("line_no") == 0, n_cells)).alias("width"),
-        F.max(F.when(F.col("line_no") > 0, n_cells)).alias("_longest"),
-        F.min(F.when(is_data, F.col("line_no"))).alias("first_data_line"),
-    )
-    flagged = (
-        deliveries.withColumn("n_cells", n_cells).withColumn("is_data", is_data)
-        .join(F.broadcast(facts), "sheet_id")
-        .withColumn("overlong_sheet", F.coalesce(F.col("_longest") > F.col("width"), F.lit(False)))
-        .drop("_longest")
-    )
-    marked = _marked(flagged, tokens)
-    if fmt is not None:
-        return _finish(marked, F.lit(fmt))
-    first_text = marked.where(F.col("_date_cell").isNotNull()).groupBy("sheet_id").agg(
-        F.min_by("_date_cell", "line_no").alias("_first_text"))
-    with_first = marked.join(F.broadcast(first_text), "sheet_id", "left")
-    return _finish(with_first, guess_format(F.col("_first_text")))
+    marked = marked.withColumn("date_format", F.when(F.col("status") == "ok", sheet_fmt))
+    rows = positional_columns(marked, keep=_KEEP + ("header_token", "status", "date_format"))
+    return _typed_columns(rows, _KEEP)
 
 
 def _typed_columns(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:

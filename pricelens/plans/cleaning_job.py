@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators.cleaning import (
-    HEADER_TOKENS, scale_decision_stats, scaled_observations, staged_lines,
+    HEADER_TOKENS, scale_decision_stats, scaled_observations, staged_from_deliveries, staged_lines,
 )
 from pricelens.plans import storage
+from pricelens.sources.csv_sheets import csv_sheet_records
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,28 @@ def load_report(staged: DataFrame, factor) -> DataFrame:
 def run_cleaning_job(spark: SparkSession, sheets: DataFrame, lines: DataFrame,
                      run_dir: str | None = None, tokens: tuple[str, ...] = HEADER_TOKENS) -> CleaningOutputs:
     """Run the cleaning job and publish its tables under ``run_dir`` (a fresh folder by default)."""
+    return _publish(spark, staged_lines(sheets, lines, tokens), run_dir)
+
+
+def clean_csv_folder(spark: SparkSession, folder: str, run_dir: str | None = None) -> CleaningOutputs:
+    """The cleaning job for a folder of CSV files, each one sheet; ``sheet_id`` is the file's path in the folder.
+
+    Files with a line longer than their header give no observations; the load
+    report has them as ``rejected``.
+    """
+    records = csv_sheet_records(spark, folder)
+    unread = F.lit(None).cast("timestamp_ntz").alias("received_at")
+    return _publish(spark, staged_from_deliveries(records.select("*", F.col("file_path").alias("sheet_id"), unread)), run_dir)
+
+
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """From a folder of price CSV files to observations, keyed by ``file_path`` and ``line_no``."""
+    return clean_csv_folder(spark, folder).read(spark, "observations").withColumnRenamed("sheet_id", "file_path")
+
+
+def _publish(spark: SparkSession, lines: DataFrame, run_dir: str | None) -> CleaningOutputs:
     out = CleaningOutputs(run_dir or storage.new_run_dir(spark, "clean"))
-    storage.publish(staged_lines(sheets, lines, tokens), out.path("staged"))
+    storage.publish(lines, out.path("staged"))
     staged = out.read(spark, "staged")
     typed = staged.where(F.col("status") == "ok")
     storage.publish(scale_decision_stats(typed), out.path("decision"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import parse_with_format
 from pricelens.plans import catalog
+from pricelens.plans.cleaning_job import clean_csv_folder, load_csv_folder
 from pricelens.sources.csv_sheets import csv_sheet_records
 
 
@@ -18,6 +19,27 @@ def test_file_names_and_long_notes_come_through(spark, tmp_path):
     assert all(r.cells[1] == note for r in rows)
 
 
+def test_csv_folder_to_observations(spark, tmp_path):
+    # Made-up files: a second header row and slashed dates; named dates; a line longer than its header.
+    head = "no,Date,Unit,Buying,Selling,Quantity,Market,Region,Egg type\n"
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north" / "a+b, 1%.csv").write_text(
+        head + ",date,,,selling_price,,,region,\n\n1,25/12/2023,tray,2,3.5,10,Hanoi,North,nan\n2,not a day,tray,2,3,x,Hanoi,North,Duck\n"
+    )
+    (tmp_path / "c.csv").write_text(head + "1,05-Jan-2024,tray,2,4,10,Hue,Central,Duck\n2,06-Jan-2024,tray,2,,10,Hue,Central,Duck\n")
+    (tmp_path / "long.csv").write_text("no,Date\n1,2024-01-01,tray,2,9\n")
+    rows = load_csv_folder(spark, str(tmp_path)).orderBy("file_path", "line_no")
+    assert rows.columns[:2] == ["file_path", "line_no"]
+    got = [(r.file_path, r.line_no, str(r.date)[:10], r.egg_type, r.price_vnd) for r in rows.collect()]
+    assert got == [
+        ("c.csv", 1, "2024-01-05", "Duck", 4000.0),
+        ("north/a+b, 1%.csv", 3, "2023-12-25", "General egg prices", 3500.0),
+        ("north/a+b, 1%.csv", 4, "None", "Duck", 3000.0),
+    ]
+    report = clean_csv_folder(spark, str(tmp_path)).read(spark, "load_report")
+    assert [r.file_path for r in report.where("rejected").collect()] == ["long.csv"]
+
+
 def test_clock_changes_do_not_move_dates(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Santiago")

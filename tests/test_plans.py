@@ -47,16 +47,6 @@ def test_cleaning_shuffles_and_sorts_lines_once(spark, sf_small):
     assert len(sorts) == 1 and "line_no" in sorts[0]
 
 
-def test_hot_sheet_path_has_no_window(spark, sf_small):
-    from pricelens.operators.cleaning import _staged_without_windows
-
-    t = load_price_tables(spark, sf_small)
-    deliveries = t.lines.join(t.sheets.select("sheet_id", "file_path", "received_at"), "sheet_id")
-    plan = plan_of(_staged_without_windows(deliveries.dropDuplicates(["sheet_id", "line_no"]), (), None))
-    assert "Window [" not in plan
-    assert not any(node in plan for node in PYTHON_NODES)
-
-
 def test_dimension_filter_reaches_parquet_scan(spark, obs):
     df = reports.view(obs, Selection(region="Southeast", egg_type="Chicken"))
     text = df._jdf.queryExecution().executedPlan().toString()

@@ -203,14 +203,3 @@ def test_grouped_exact_median_with_a_hot_group(spark):
     for g in (1, 2, 3):
         xs = [x for k, x in rows if k == g and x is not None]
         assert got[g] == (len(xs), float(np.median(xs)))
-
-
-def test_hot_sheet_path_matches_window_path(spark, odd_dir):
-    from pricelens.operators.cleaning import staged_lines
-    t = load_price_tables(spark, odd_dir)
-    cols = ["sheet_id", "line_no", "status", "date", "date_format", "selling_price_vnd", "region", "egg_type",
-            "header_token", "width", "raw_price", "cells", "extras", "notes"]
-    windows = staged_lines(t.sheets, t.lines).select(*cols)
-    no_windows = staged_lines(t.sheets, t.lines, hot_sheet_lines=0).select(*cols)
-    assert windows.count() == no_windows.count()
-    assert windows.exceptAll(no_windows).count() == 0
