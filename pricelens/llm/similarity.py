@@ -1,13 +1,16 @@
 """Near-duplicate groups: a Jaccard join in the metric space of word shingle sets.
 
-Jaccard distance is a metric, so a pivot tells much about what lies near it.  The
-join first files documents under the rarest shingles that they share with others;
+The join first files documents under the rarest shingles that they share with others;
 documents with too few shared shingles have no neighbour and leave at once.  Small
-sketches of the sets settle that for most documents, whole sets for the rest.  Within
-each such region pivots are compared with all members.  By the triangle inequality
-a member at distance a from a pivot can only link to documents within a + r of it;
-when no other document lies in that window, the pivot speaks for the member.  All
-others go on to the next round with new pivots, until no region has any left.
+sketches of the sets settle that for most documents, whole sets for the rest.  What
+remains falls into neighbourhoods that no link leaves, and each is joined by pivots.
+
+Jaccard distance is a metric, so a pivot tells much about what lies near it.  Every
+document belongs to the Voronoi region of its nearest pivot; the triangle inequality
+bounds how far outside a region its links reach, and documents in that window are
+replicated into it.  Regions are joined the same way until pivots part them no further.
+A neighbourhood too large for one task is dealt over several, and then only documents
+outside a region's largest component still have to meet the others.
 """
 
 from __future__ import annotations
@@ -33,6 +36,11 @@ SIMILAR = (3, 4)
 SKETCH = 64
 #: How far chance can take a sketch from its set: 6 standard deviations, about 1 in 10 ** 9.
 DEVIATIONS = 6.0
+#: Shingles that one task joins at a time, about 8 MB; larger groups are dealt over several tasks.
+BLOCK_SHINGLES = 1 << 20
+#: Pivots of a region, and the least number of documents worth parting.
+PIVOTS = 8
+LEAST_REGION = 64
 
 SET_COLUMNS = "doc_id long, set_key long, n long, level int, tokens array<long>"
 
@@ -109,119 +117,168 @@ def set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
 
 
-def overlaps(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Shared shingles of two sets in each row."""
+class Neighbourhood:
+    """Shingle sets that one task joins, with the component of each as far as known."""
 
-    def shared(a: pa.Scalar, b: pa.Scalar) -> int:
-        x, y = (s.values.to_numpy().view(U64) for s in (a, b))
-        place = np.searchsorted(x, y)
-        place[place == len(x)] = 0
-        return int((x[place] == y).sum()) if len(x) else 0
+    def __init__(self, tokens: np.ndarray, sizes: np.ndarray, component: np.ndarray):
+        order = np.argsort(tokens, kind="stable")
+        self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.tokens, self.sizes, self.component = tokens, sizes, component
+        self.sorted = tokens[order]
+        self.owners = np.repeat(np.arange(len(sizes)), sizes)[order]
+        self.measured = np.zeros(len(sizes), bool)
 
-    return pa.array([shared(a, b) for a, b in zip(left, right, strict=True)], pa.int64())
+    def distances(self, pivot: int) -> np.ndarray:
+        """Distance of every set from the pivot; joins the components that its links connect."""
+        own = self.tokens[self.ends[pivot] : self.ends[pivot + 1]]
+        first, last = np.searchsorted(self.sorted, own, "left"), np.searchsorted(self.sorted, own, "right")
+        counts = last - first
+        places = np.repeat(last - np.cumsum(counts), counts) + np.arange(counts.sum())
+        shared = np.bincount(self.owners[places], minlength=len(self.sizes))
+        union = self.sizes + self.sizes[pivot] - shared
+        linked = np.unique(self.component[SIMILAR[1] * shared >= SIMILAR[0] * union])
+        if len(linked) > 1:
+            self.component[np.isin(self.component, linked)] = linked[0]
+        self.measured[pivot] = True
+        return 1 - shared / union
 
+    def join(self, region: np.ndarray) -> None:
+        """Connects all sets of the region that links within it connect."""
+        cells = self.cells(region) if len(region) >= LEAST_REGION else [region]
+        if sum(map(len, cells)) < 2 * len(region) and max(map(len, cells)) <= len(region) // 2:
+            for cell in cells:
+                self.join(cell)
+            return
+        # A link between two components has an end outside the largest one.
+        while True:
+            names, sizes = np.unique(self.component[region], return_counts=True)
+            outside = region[(self.component[region] != names[sizes.argmax()]) & ~self.measured[region]]
+            if not len(outside):
+                return
+            self.distances(outside[0])
 
-def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds the Jaccard ``distance`` and whether the pair is ``linked`` to ``doc_id, pivot``."""
-    joined = pairs.join(sets, "doc_id").join(
-        sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot"
-    )
-    total = F.size("shingles") + F.size("pivot_shingles")
-    shared = F.arrow_udf(overlaps, "long")("shingles", "pivot_shingles")
-    counted = joined.select("doc_id", "pivot", shared.alias("shared"), total.alias("total"))
-    union = F.col("total") - F.col("shared")
-    return counted.select(
-        "doc_id",
-        "pivot",
-        (1 - F.col("shared") / union).alias("distance"),
-        (SIMILAR[1] * F.col("shared") >= SIMILAR[0] * union).alias("linked"),
-    )
+    def cells(self, region: np.ndarray) -> list[np.ndarray]:
+        """Voronoi regions of some pivots, each with the documents that its own may link to."""
+        reach = 1 - SIMILAR[0] / SIMILAR[1] + 1e-9
+        pivots = region[:: -(-len(region) // PIVOTS)]
+        away = np.stack([self.distances(pivot)[region] for pivot in pivots])
+        nearest, home = away.min(axis=0), away.argmin(axis=0)
+        # What no pivot can link to makes up a region without a pivot.
+        far = nearest > reach * 3
+        cells = [region[nearest > reach * 2]] if far.any() else []
+        for i, distance in enumerate(away):
+            own = distance[(home == i) & ~far]
+            if len(own):
+                cells.append(region[(distance <= own.max() + reach) & (distance <= nearest + 2 * reach)])
+        return cells
+
+
+def join_block(block: pa.Table) -> pa.Table:
+    shingles = block["shingles"].combine_chunks()
+    sizes = np.diff(shingles.offsets.to_numpy())
+    ids = block["doc_id"].to_numpy()
+    near = Neighbourhood(shingles.flatten().to_numpy(), sizes, block["component"].to_numpy().copy())
+    near.join(np.arange(len(ids)))
+    return pa.table({"doc_id": ids, "component": near.component})
+
+
+def blocks_joined(placed: DataFrame, sets: DataFrame, *block: str) -> DataFrame:
+    """``doc_id, component`` after joining each block of ``placed``, which has the same columns."""
+    filled = placed.join(sets, "doc_id").select(*block, "doc_id", "component", "shingles")
+    return filled.groupBy(*block).applyInArrow(join_block, "doc_id long, component long")
+
+
+def parts(shingles: Column, block_shingles: int) -> Column:
+    return F.greatest(F.ceil(shingles / block_shingles), F.lit(1)).cast("int")
+
+
+def part_of(doc_id: str, salt: int, count: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id, F.lit(salt)), F.col(count)).cast("int")
+
+
+def with_components(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds the component that the links give each document; on its own it is its own component."""
+    known = components(links).toDF("doc_id", "component")
+    return docs.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def pivot_links(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """``doc_id, pivot``: links that connect all documents of a region that any links connect.
+def open_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """``token, i, j, doc_id, component``: blocks in which all pairs meet that may still connect components.
 
-    Each round compares every member of a region with its pivots, four times as many as
-    in the round before.  Pivots are then done, and so are members whose whole window
-    the pivot's links cover.  Only links between components still matter, and each has
-    an end outside the region's largest one, so pivots come from there.  A large group of
-    near copies is thus compared with its few outsiders, not with itself.
+    ``members`` has ``token, doc_id, n, component``.  In a region, the documents outside
+    its largest component meet all others.  Regions with the same members count once.
     """
-    reach = 1 - SIMILAR[0] / SIMILAR[1]
-    found = None
-    members = keep(regions.withColumn("outer", F.lit(True)), "regions")
-    round_no = 0
-    while members.limit(1).count():
-        order = F.xxhash64("doc_id", F.lit(round_no))
-        # The leading outsiders in random order; at least the first.
-        spread = members.where("outer").groupBy("token").agg(F.min(order).alias("first"), F.count("*").alias("size"))
-        bound = F.lit(-(2.0**63)) + F.lit(2.0**64 * ((1 << 2 * round_no) - 1)) / F.col("size")
-        pivots = (
-            members.where("outer")
-            .join(spread, "token")
-            .where((order == F.col("first")) | (order.cast("double") < bound))
-            .select("token", F.col("doc_id").alias("pivot"), F.col("n").alias("pivot_n"))
-        )
-        met = keep(members.join(pivots, "token").where("doc_id != pivot"), "region-pairs")
-        low, high = F.least("n", "pivot_n"), F.greatest("n", "pivot_n")
-        # Sets of very different size are further apart than any window reaches.
-        near = low >= (1 - 2 * reach) * high
-        pairs = met.where(near).select(F.least("doc_id", "pivot").alias("doc_id"), F.greatest("doc_id", "pivot").alias("pivot"))
-        judged = keep(distances(pairs.distinct(), sets), "pivot-distances")
-        links = judged.where("linked").select("doc_id", "pivot")
-        found = links if found is None else found.unionAll(links)
-        labels = keep(components(found), "labels")
-        told = (
-            judged.join(labels.toDF("doc_id", "one"), "doc_id", "left")
-            .join(labels.toDF("pivot", "other"), "pivot", "left")
-            .select(
-                "doc_id",
-                "pivot",
-                "distance",
-                "linked",
-                (F.coalesce("one", "doc_id") != F.coalesce("other", "pivot")).alias("apart"),
-            )
-        )
-        either = told.unionAll(
-            told.select(F.col("pivot").alias("doc_id"), F.col("doc_id").alias("pivot"), "distance", "linked", "apart")
-        )
-        measured = met.select("token", "doc_id", "pivot").join(either, ["doc_id", "pivot"])
-        # The nearest document of another component bounds the members that it speaks for.
-        outside = measured.where("apart").groupBy("token", "pivot").agg(F.min("distance").alias("outside"))
-        covered = (
-            measured.where("linked")
-            .join(outside, ["token", "pivot"], "left")
-            .where(F.col("outside").isNull() | (F.col("outside") > F.col("distance") + reach))
-            .select("token", "doc_id")
-        )
-        done = covered.unionAll(pivots.select("token", F.col("pivot").alias("doc_id"))).distinct()
-        left = members.join(done, ["token", "doc_id"], "left_anti")
-        # Further links within one component would tell nothing new.
-        labelled = left.join(labels.toDF("doc_id", "component"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
+    size = members.groupBy("token", "component").agg(
+        F.count("*").alias("docs"),
+        F.sum("n").alias("n"),
+        *(F.bit_xor(F.xxhash64("doc_id", F.lit(salt))).alias(f"mark{salt}") for salt in (1, 2)),
+    )
+    regions = (
+        size.groupBy("token")
+        .agg(
+            F.count("*").alias("components"),
+            F.max(F.struct("docs", "component", "n")).alias("largest"),
+            F.sum("n").alias("n"),
+            F.bit_xor("mark1").alias("mark1"),
+            F.bit_xor("mark2").alias("mark2"),
         )
-        largest = (
-            labelled.groupBy("token", "component")
-            .agg(F.count("*").alias("size"))
-            .groupBy("token")
-            .agg(F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("components"))
-            .where("components > 1")
-            .select("token", F.col("largest.component").alias("largest"))
+        .where("components > 1")
+        .groupBy("mark1", "mark2")
+        .agg(F.min(F.struct("token", "largest", "n")).alias("r"))
+        .select(
+            "r.token",
+            F.col("r.largest.component").alias("largest"),
+            parts(F.col("r.n") - F.col("r.largest.n"), block_shingles).alias("rows"),
+            parts(F.col("r.n"), block_shingles).alias("columns"),
         )
-        outer = (F.col("component") != F.col("largest")).alias("outer")
-        members = keep(labelled.join(largest, "token").select("token", "doc_id", "n", outer), "regions")
-        round_no += 1
-    return found if found is not None else regions.select("doc_id", F.col("doc_id").alias("pivot")).limit(0)
+    )
+    met = members.join(regions, "token")
+    every = met.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))).withColumn(
+        "j", part_of("doc_id", 3, "columns")
+    )
+    outside = (
+        met.where("component != largest")
+        .withColumn("i", part_of("doc_id", 4, "rows"))
+        .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    )
+    columns = ["token", "i", "j", "doc_id", "component"]
+    return every.select(*columns).unionAll(outside.select(*columns)).distinct()
+
+
+def metric_links(regions: DataFrame, sets: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``doc_id, component``: links that connect all documents that similarity connects.
+
+    ``regions`` files every document under tokens (``token, doc_id, n``) such that
+    similar documents have one in common.
+    """
+    regions = keep(regions, "regions")
+    first = regions.groupBy("token").agg(F.min("doc_id").alias("first"))
+    areas = components(regions.join(first, "token").select("doc_id", "first")).toDF("doc_id", "area")
+    docs = areas.join(sets.select("doc_id", F.size("shingles").alias("n")), "doc_id")
+    count = docs.groupBy("area").agg(parts(F.sum("n"), block_shingles).alias("parts"))
+    docs = keep(docs.join(count, "area"), "areas")
+    dealt = docs.select("area", part_of("doc_id", 0, "parts").alias("part"), "doc_id", F.col("doc_id").alias("component"))
+    found = keep(blocks_joined(dealt, sets, "area", "part"), "links")
+    split = docs.where("parts > 1")
+    if split.isEmpty():
+        return found
+    # Dealt anew, the parts of one large component meet.
+    again = with_components(split, found).withColumn("part", part_of("doc_id", 5, "parts"))
+    found = found.unionAll(keep(blocks_joined(again, sets, "area", "part"), "links"))
+    members = with_components(regions.join(split.select("doc_id"), "doc_id"), found)
+    rest = open_blocks(keep(members, "region-members"), block_shingles)
+    return found.unionAll(keep(blocks_joined(rest, sets, "token", "i", "j"), "links"))
 
 
-def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, text: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
     Documents link when their sets of 5-word shingles, A-Z in lower case, have a
     Jaccard similarity of 0.75 or more.  ``component_id`` is the least doc_id that
     links reach.  A text with fewer words is one shingle; a missing text or one
     without words has none and links with nothing.  Equal sets count once, so copies
-    are never compared.  Repeated rows stay; documents without an id keep a null
+    are never compared.  A task joins about ``block_shingles`` shingles at a time, which
+    does not change the result.  Repeated rows stay; documents without an id keep a null
     component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole(text).alias("text"))
@@ -239,7 +296,7 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     whole_sets = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), F.lit(0).alias("level"), F.col("shingles").alias("tokens"))
     regions = rare_regions(whole_sets)
-    groups = components(pivot_links(regions, sets))
+    groups = components(metric_links(regions, sets, block_shingles))
     first_component = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id")
     )
