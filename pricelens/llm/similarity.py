@@ -89,21 +89,44 @@ def may_differ(n: Column, level: Column) -> Column:
     )
 
 
-def rare_regions(sketches: DataFrame) -> DataFrame:
-    """``token, doc_id``: every document under its rarest shared tokens, as many as a neighbour can't lack.
+def with_company(shapes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``doc_id`` of documents that share enough of a sketch with others to have a neighbour.
 
-    Tokens that one document has alone come first and lead nowhere.
+    ``shapes`` has ``doc_id, set_key, level, n``, ``sketches`` the tokens too.  Equal sets are one document, the one with the least id.
     """
-    single = sketches.select("doc_id", "level", F.explode("tokens").alias("token"))
+    one = ["set_key", "level"]
+    tokens = sketches.groupBy(*one).agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
+    # A token that one document has alone names that document.
+    alone = (
+        tokens.select("doc_id", "level", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("df"), F.min("doc_id").alias("doc_id"), F.min("level").alias("level"))
+        .where("df = 1")
+        .groupBy("doc_id", "level")
+        .agg(F.count("*").alias("alone"))
+    )
+    sets = shapes.groupBy(*one).agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    # An id with several texts stays in any case.
+    docs = sets.groupBy("doc_id", "level").agg(F.max("n").alias("n"), F.count("*").alias("texts"))
+    lacking = F.coalesce("alone", F.lit(0)) <= may_differ(F.col("n"), F.col("level"))
+    return docs.join(alone, ["doc_id", "level"], "left").where(lacking | (F.col("texts") > 1)).select("doc_id").distinct()
+
+
+def rare_regions(sets: DataFrame) -> DataFrame:
+    """``token, doc_id, n``: every document under its rarest shared shingles, as many as a neighbour can't lack.
+
+    Shingles that one document has alone come first and lead nowhere.
+    """
+    single = sets.select("doc_id", F.explode("shingles").alias("token"))
     shared = single.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     ranked = (
         single.join(shared, "token")
-        .groupBy("doc_id", "level")
+        .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
-        .join(sketches.select("doc_id", "level", "n", F.size("tokens").alias("m")), ["doc_id", "level"])
+        .join(sets.select("doc_id", F.size("shingles").cast("long").alias("n")), "doc_id")
     )
-    alone = F.col("m") - F.size("shared")
-    take = (may_differ(F.col("n"), F.col("level")) + 1 - alone).cast("int")
+    alone = F.col("n") - F.size("shared")
+    take = (may_differ(F.col("n"), F.lit(0)) + 1 - alone).cast("int")
     return (
         ranked.where(take > 0)
         .select("doc_id", "n", F.explode(F.slice("shared", 1, take)).alias("t"))
@@ -282,20 +305,19 @@ def near_duplicates(docs: DataFrame, text: str = "text", block_shingles: int = B
     component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole(text).alias("text"))
-    sketches = keep(texts.mapInArrow(sketch_batches, SET_COLUMNS), "sketches")
-    members = sketches.groupBy("doc_id", "set_key").agg(F.max("n").alias("n"))
-    firsts = sketches.where("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    chosen = sketches.join(firsts, (sketches.set_key == firsts.set_key) & (sketches.doc_id == firsts["first"])).select(
-        "doc_id", "n", "level", "tokens"
-    )
-    one_each = keep(chosen.dropDuplicates(["doc_id", "level"]), "set-sketches")
-    needed = rare_regions(one_each).select("doc_id").distinct()
+    sketches = texts.mapInArrow(sketch_batches, SET_COLUMNS)
+    # The sketches are computed twice, as writing them would take half as much room as the texts.
+    shapes = keep(sketches.drop("tokens"), "shapes")
+    members = shapes.groupBy("doc_id", "set_key").agg(F.max("n").alias("n"))
+    real = "n > 0 and doc_id is not null"
+    firsts = shapes.where(real).groupBy("set_key").agg(F.min("doc_id").alias("first"))
+    # Written, the ids have a known size, by which Spark decides whether the texts must be shuffled.
+    needed = keep(with_company(shapes.where(real), sketches.where(real)), "needed")
     sets = keep(
         texts.join(needed, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(set_batches, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
-    whole_sets = sets.select("doc_id", F.size("shingles").cast("long").alias("n"), F.lit(0).alias("level"), F.col("shingles").alias("tokens"))
-    regions = rare_regions(whole_sets)
+    regions = rare_regions(sets)
     groups = components(metric_links(regions, sets, block_shingles))
     first_component = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id")
