@@ -98,16 +98,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None, text: str = "
     if known is None:
         known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "license_id string, text string")
     digests = known.where(canonical(F.col("text")) != "").select("license_id", digest(F.col("text")).alias("digest"))
-    longest = known.agg(F.coalesce(F.max(F.length("text")), F.lit(0))).first()[0]
     body = whole(text)
     units = docs.select("doc_id", F.posexplode(F.split(body, "\n")).alias("line", "unit")).unionAll(
         docs.select("doc_id", F.lit(None).cast("int").alias("line"), body.alias("unit")).where(body.contains("\n"))
     )
-    # Copyright lines aside, no text much longer than the longest known one can equal it.
-    short = F.length("unit").between(1, 2 * longest + 1000)
     return (
-        units.where(short)
-        .select("doc_id", "line", digest(F.col("unit")).alias("digest"))
+        units.select("doc_id", "line", digest(F.col("unit")).alias("digest"))
         .join(digests.distinct(), "digest")
         .select("doc_id", "license_id", "line")
     )
