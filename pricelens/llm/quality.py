@@ -21,20 +21,48 @@ MAX_STUTTER = 0.3
 MAX_LOST_PERCENT = 30
 
 MAX_FURNITURE_CHARS = 60
-#: Whole lines of web page furniture, in lower case and without end punctuation.
-BOILERPLATE = (
-    "accept all cookies",
-    "all rights reserved",
-    "back to top",
-    "click here to subscribe",
-    "cookie policy",
-    "privacy policy",
-    "read more",
-    "share this article",
-    "sign up for our newsletter",
-    "skip to content",
-    "terms of service",
-    "this site uses cookies",
+#: Whole lines of web page furniture, in lower case and without end punctuation: English, German, French, Spanish.
+BOILERPLATE = tuple(
+    """
+accept all cookies|all rights reserved|back to top|click here to subscribe|cookie policy|privacy policy|read more
+share this article|sign up for our newsletter|skip to content|terms of service|this site uses cookies
+alle cookies akzeptieren|alle rechte vorbehalten|nach oben|zurück nach oben|newsletter abonnieren|cookie-richtlinie
+datenschutzerklärung|weiterlesen|mehr lesen|artikel teilen|zum inhalt springen|nutzungsbedingungen
+allgemeine geschäftsbedingungen|diese website verwendet cookies|diese seite verwendet cookies
+accepter tous les cookies|tous droits réservés|retour en haut|haut de page|abonnez-vous à notre newsletter
+inscrivez-vous à notre newsletter|politique de cookies|politique de confidentialité|lire la suite
+partager cet article|aller au contenu|conditions d'utilisation|mentions légales|ce site utilise des cookies
+aceptar todas las cookies|todos los derechos reservados|volver arriba|suscríbete a nuestro boletín
+política de cookies|política de privacidad|leer más|compartir este artículo|ir al contenido|saltar al contenido
+términos de servicio|términos y condiciones|condiciones de uso|aviso legal|este sitio utiliza cookies
+este sitio usa cookies
+""".strip().replace("\n", "|").split("|")
+)
+
+#: Entries of site menus in the same languages.
+MENU_ENTRIES = """
+home|about|about us|contact|contact us|products|services|login|log in|logout|sign in|sign up|register|search|menu|news
+blog|shop|cart|account|my account|help|support|faq|careers|sitemap|privacy|terms|next|previous
+startseite|über uns|kontakt|produkte|leistungen|anmelden|registrieren|suche|menü|aktuelles|warenkorb|konto|mein konto
+hilfe|karriere|impressum|datenschutz|agb
+accueil|à propos|produits|connexion|inscription|recherche|actualités|boutique|panier|compte|mon compte|aide
+inicio|sobre nosotros|contacto|productos|servicios|acceder|iniciar sesión|registrarse|buscar|menú|noticias|tienda|carrito
+cuenta|mi cuenta|ayuda|privacidad
+""".strip().replace("\n", "|")
+#: A line of nothing but menu entries.
+MENU_LINE = rf"(?iu)^[^\p{{L}}\p{{N}}]*(?:(?:{MENU_ENTRIES})(?:[^\p{{L}}\p{{N}}.,;:!?]+|$))+$"
+#: Up to three words that begin with a capital, without digits or punctuation.
+SHORT_ENTRY = r"^[^\p{L}\p{N}]*\p{Lu}[^\p{N}.,;:!?…\"“”»]*$"
+MAX_ENTRY_WORDS = 3
+#: So many words of menu entries on one line, or short entries on successive lines, are a menu.
+MIN_MENU_WORDS = 3
+MIN_SHORT_ENTRIES = 5
+
+_WORD = r"[\p{L}&][\p{L}\p{M}'’&-]*+"
+_ENTRY = rf"{_WORD}(?: +{_WORD}){{0,2}}"
+#: Short entries between separators.  Slashes and arrows also stand between two words of a heading, so they need three.
+SEPARATED_ENTRIES = (
+    rf"^[\s|·•»›]*{_ENTRY}(?:(?:\s*[|·•»›]\s*{_ENTRY})+|(?:\s+[/>→]\s+{_ENTRY}){{2,}})[\s|·•»›/>→]*$"
 )
 
 
@@ -77,8 +105,32 @@ def repeated_words(word_list: Column, window: int = REPEAT_WINDOW) -> Column:
     return F.when(F.size(word_list) > window, let(halves, count)).otherwise(0)
 
 
+def menu_marks(lines: Column) -> Column:
+    """An ``x`` for every line that only its neighbours show to be part of a menu.
+
+    Those are two successive lines or more of menu entries, and long runs of short
+    lines without end punctuation.  Blank lines do not end a run.  A single short line
+    is a heading.
+    """
+
+    def mark(line: Column) -> Column:
+        n = F.size(line["words"])
+        return (
+            F.when(n == 0, "b")
+            .when(n > MAX_ENTRY_WORDS, "t")
+            .when(line["text"].rlike(MENU_LINE), "m")
+            .when(line["text"].rlike(SHORT_ENTRY), "s")
+            .otherwise("t")
+        )
+
+    marks = F.array_join(F.transform(lines, mark), "")
+    # A match begins where a run does and goes on letter by letter.
+    marks = F.regexp_replace(marks, rf"(?:\G(?!^)|(?=[ms](?:b*+[ms]){{{MIN_SHORT_ENTRIES - 1}}}))[msb]", "x")
+    return F.split(F.regexp_replace(marks, r"(?:\G(?!^)|(?=mb*+m))[mb]", "x"), "")
+
+
 def line_fails(line: Column) -> Column:
-    """Whether a line is navigation, symbol noise, shouting, stutter or page furniture.
+    """Whether a line is navigation, symbol or punctuation noise, shouting, stutter or page furniture.
 
     ``line`` has the fields text, words and symbols.
     """
@@ -88,8 +140,17 @@ def line_fails(line: Column) -> Column:
     furniture = (F.length(text) <= MAX_FURNITURE_CHARS) & F.lower(F.trim(text, F.lit(".! " + SPACES))).isin(
         *BOILERPLATE
     )
-    return furniture | (
-        (n >= MIN_LINE_WORDS) & ((line["symbols"] > MAX_SYMBOLS_PER_WORD * n) | shouting | (stutter > MAX_STUTTER * n))
+    menu = text.rlike(SEPARATED_ENTRIES) | ((n >= MIN_MENU_WORDS) & text.rlike(MENU_LINE))
+    # More punctuation than letters and digits.
+    marks = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}\s]+", ""))
+    noise = 2 * marks > F.length(F.array_join(line["words"], ""))
+    return (
+        furniture
+        | menu
+        | (
+            (n >= MIN_LINE_WORDS)
+            & ((line["symbols"] > MAX_SYMBOLS_PER_WORD * n) | shouting | (stutter > MAX_STUTTER * n) | noise)
+        )
     )
 
 
@@ -115,7 +176,12 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     judged = lines.withColumns(
         {
             "_words": F.flatten(F.col("_lines.words")),
-            "_good": F.filter("_lines", lambda x: ~line_fails(x)),
+            "_good": let(
+                menu_marks(F.col("_lines")),
+                lambda marks: F.filter(
+                    "_lines", lambda x, i: ~(line_fails(x) | ((F.get(marks, i) == "x") & (F.size(x["words"]) > 0)))
+                ),
+            ),
             "n_symbols": F.aggregate("_lines", F.lit(0), lambda n, x: n + x["symbols"]).cast("long"),
             "n_dup_lines": let(
                 F.transform(F.filter("_lines", lambda x: F.size(x["words"]) > 0), lambda x: x["text"]),
