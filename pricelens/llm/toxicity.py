@@ -56,7 +56,8 @@ class Grammar(NamedTuple):
 def vocabulary(words: tuple[str, ...], stems: tuple[str, ...]) -> ahocorasick.Automaton:
     """Entries hold: length, whether the word may go on, whether it is a threat."""
     automaton = ahocorasick.Automaton()
-    for entries, goes_on, threat in ((stems, True, False), (words, False, False), (THREATS, False, True)):
+    # The last of equal entries holds.  A stem also matches the word that equals it, so stems come last.
+    for entries, goes_on, threat in ((words, False, False), (THREATS, False, True), (stems, True, False)):
         for entry in entries:
             automaton.add_word(entry, (len(entry), goes_on, threat))
     automaton.make_automaton()
