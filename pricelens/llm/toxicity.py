@@ -64,17 +64,18 @@ def vocabulary(words: tuple[str, ...], stems: tuple[str, ...]) -> ahocorasick.Au
     return automaton
 
 
-def pattern_of(clause: str, threat: bool) -> int:
-    """The pattern of a clause that holds an insult or a threat.
+def signs(words: str) -> tuple[int, int, int]:
+    """How many targets, negations and verbs of reporting there are."""
+    found = WORD.findall(words)
+    return tuple(sum(word in kind for word in found) for kind in (TARGETS, NEGATIONS, REPORTS))
 
-    The transducer reads the words before the hit.  A negation or a verb of reporting
-    holds until the clause ends; each state outranks the ones before it.
+
+def pattern_of(around: tuple[int, int, int], threat: bool) -> int:
+    """The pattern of an insult or a threat, by the signs in the rest of its clause.
+
+    They count before and after it.  Reporting outranks negation, which outranks a target.
     """
-    negated = reported = targeted = False
-    for word in WORD.findall(clause):
-        targeted |= word in TARGETS
-        negated |= word in NEGATIONS
-        reported |= word in REPORTS
+    targeted, negated, reported = around
     if threat:
         return 5 if negated or reported else 4
     return 3 if reported else 2 if negated else 1 if targeted else 0
@@ -84,12 +85,20 @@ def clause_patterns(text: str, grammar: Grammar) -> list[int]:
     """How many clauses of each pattern the text has.  A clause counts once for each hit."""
     text = text.lower()
     counts = [0] * len(PATTERNS)
+    clause_begin, clause_end, clause_signs = 0, -1, (0, 0, 0)
     for last, (length, goes_on, threat) in vocabulary(grammar.words, grammar.stems).iter(text):
         start, end = last + 1 - length, last + 1
         if start and text[start - 1].isalnum() or not goes_on and end < len(text) and text[end].isalnum():
             continue
-        begin = max((m.end() for m in CLAUSE_END.finditer(text, max(0, start - 200), start)), default=max(0, start - 200))
-        counts[pattern_of(text[begin:start], threat)] += 1
+        # Hits come in the order of their ends, and none spans two clauses: each clause is read once.
+        if end > clause_end:
+            while end > clause_end:
+                clause_begin = clause_end + 1
+                close = CLAUSE_END.search(text, clause_begin)
+                clause_end = close.start() if close else len(text)
+            clause_signs = signs(text[clause_begin:clause_end])
+        own = signs(text[start:end])
+        counts[pattern_of(tuple(n - k for n, k in zip(clause_signs, own, strict=True)), threat)] += 1
     return counts
 
 
