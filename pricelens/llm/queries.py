@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.decontaminate import find_leaks
+from pricelens.llm.importance import resample
 from pricelens.llm.licenses import scan_licenses
+from pricelens.llm.negatives import hard_negatives as mine_negatives
+from pricelens.llm.pages import extract_text
 from pricelens.llm.pieces import decode_pieces, encode_pieces, load_model
 from pricelens.llm.quality import judge_quality
 from pricelens.llm.repeats import BYTES, WORDS, remove_repeats
@@ -114,3 +117,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every text without the 50-word passages of earlier documents."""
     cut = remove_repeats(read_table(spark, tables_dir, "documents"), WORDS)
     return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the twentieth that is drawn by it."""
+    scored = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.  One label in seven is moved on by one, as label noise."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, moved)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_text(read_table(spark, tables_dir, "pages"))
