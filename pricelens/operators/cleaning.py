@@ -41,11 +41,6 @@ OBSERVATION_COLUMNS = (
 )
 
 
-def _whole_sheet() -> Window:
-    return Window.partitionBy("sheet_id").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _all_cells(df: DataFrame) -> Column:
     return F.concat(F.array(*[F.col(c) for c in LAYOUT]), F.col("extras"))
 
@@ -78,6 +73,25 @@ def drop_embedded_header(rows: DataFrame, tokens: tuple[str, ...] = HEADER_TOKEN
     return mark_embedded_header(rows, tokens).where(~F.col("is_embedded_header")).select(*rows.columns)
 
 
+def with_date_format(rows: DataFrame, cell: str, fmt: str | None = None) -> DataFrame:
+    """Add ``date_format``, guessed from each sheet's first line with a date in column ``cell``, unless given.
+
+    Only that one line is tried against the candidate formats; the answer is
+    then spread over the sheet.
+    """
+    if fmt is not None:
+        return rows.withColumn("date_format", F.lit(fmt))
+    sheet = Window.partitionBy("sheet_id")
+    first_dated = F.min(F.when(F.col(cell).isNotNull(), F.col("line_no"))).over(sheet)
+    guess = F.when(F.col("line_no") == F.col("_first_dated"), guess_format(F.col(cell)))
+    return (
+        rows.withColumn("_first_dated", first_dated)
+        .withColumn("_guess", guess)
+        .withColumn("date_format", F.max("_guess").over(sheet))
+        .drop("_first_dated", "_guess")
+    )
+
+
 def with_sheet_dates(rows: DataFrame, fmt: str | None = None) -> DataFrame:
     """Add ``date_text``, ``date_format`` and parsed ``date`` (timestamp_ntz).
 
@@ -85,14 +99,8 @@ def with_sheet_dates(rows: DataFrame, fmt: str | None = None) -> DataFrame:
     ``fmt`` is given.  Values that do not fit the format become null; a sheet
     whose first date fits no candidate parses each value on its own.
     """
-    text = F.col("date")
-    if fmt is None:
-        first_text = F.first(text, ignorenulls=True).over(_whole_sheet())
-        sheet_fmt = guess_format(first_text)
-    else:
-        sheet_fmt = F.lit(fmt)
     return (
-        rows.withColumn("date_format", sheet_fmt)
+        with_date_format(rows, "date", fmt)
         .withColumnRenamed("date", "date_text")
         .withColumn("date", parse_by_format_column(F.col("date_text"), F.col("date_format")))
     )
@@ -174,12 +182,8 @@ def staged_from_deliveries(deliveries: DataFrame, tokens: tuple[str, ...] = HEAD
     windows, and each line's fate is a ``status`` column instead of a branch
     of the plan.
     """
-    marked = _marked(sheet_lines_with_flags(deliveries), tokens)
-    if fmt is None:
-        sheet_fmt = guess_format(F.first(F.col("_date_cell"), ignorenulls=True).over(_whole_sheet()))
-    else:
-        sheet_fmt = F.lit(fmt)
-    marked = marked.withColumn("date_format", F.when(F.col("status") == "ok", sheet_fmt))
+    marked = with_date_format(_marked(sheet_lines_with_flags(deliveries), tokens), "_date_cell", fmt)
+    marked = marked.withColumn("date_format", F.when(F.col("status") == "ok", F.col("date_format")))
     rows = positional_columns(marked, keep=_KEEP + ("header_token", "status", "date_format"))
     return _typed_columns(rows, _KEEP)
 
