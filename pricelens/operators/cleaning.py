@@ -12,7 +12,7 @@ no window partition grows with the table, and the lines are shuffled once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricelens.session import workspace
@@ -223,9 +223,9 @@ def _typed_columns(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return step2.select(*out)
 
 
-def scale_decision_stats(prices: DataFrame, col: str = "selling_price_vnd",
-                         threshold: float = KVND_MEDIAN_THRESHOLD) -> DataFrame:
-    """One-pass exact test of "median below threshold", without sorting.
+def scale_stats(grouped: GroupedData, col: str = "selling_price_vnd", threshold: float = KVND_MEDIAN_THRESHOLD,
+                keys: tuple[str, ...] = ()) -> DataFrame:
+    """One-pass exact test of "median below threshold" for each group, without sorting.
 
     With n non-null values, k of them below the threshold, lo the largest of
     those and hi the smallest of the rest, the median is below the threshold
@@ -234,7 +234,7 @@ def scale_decision_stats(prices: DataFrame, col: str = "selling_price_vnd",
     """
     x = F.col(col)
     below = x < F.lit(threshold)
-    stats = prices.agg(
+    stats = grouped.agg(
         F.count(x).alias("n_prices"),
         F.count(F.when(below, x)).alias("n_below"),
         F.max(F.when(below, x)).alias("lo"),
@@ -247,11 +247,16 @@ def scale_decision_stats(prices: DataFrame, col: str = "selling_price_vnd",
         | ((two_k == F.col("n_prices")) & ((F.col("lo") + F.col("hi")) / 2 < F.lit(threshold))),
     )
     return stats.select(
-        "n_prices", scaled.alias("scaled"),
+        *keys, "n_prices", scaled.alias("scaled"),
         F.when(scaled, F.lit(KVND_FACTOR)).when(~scaled, F.lit(1.0)).alias("factor"),
     )
 
 
+def scale_decision_stats(prices: DataFrame) -> DataFrame:
+    """The decision of :func:`scale_stats` for the whole table: one row."""
+    return scale_stats(prices.groupBy())
+
+
 def scaled_observations(typed: DataFrame, factor: Column) -> DataFrame:
     """Apply the table-wide factor, drop unpriced rows and keep the observation columns."""
     price = F.col("selling_price_vnd") * factor

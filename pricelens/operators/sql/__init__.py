@@ -72,6 +72,10 @@ _PARTS.update({name: _BASE for name in (
 _PARTS["saved_selection_check"] = _SEL
 _PARTS["direction_signal_hit_rate"] = _WEEKLY
 
+_CONFORMED = _BASE + ("conformed_cte",)
+_PARTS["conform_observations"] = _CONFORMED
+_PARTS["like_for_like_price_index"] = _CONFORMED + ("price_index_cte",)
+
 # Streaming queries end in the same tables as their batch counterparts.
 _STREAM_SAME_AS = {
     "stream_clean_price_sheets": "clean_price_sheets",

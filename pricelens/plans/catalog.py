@@ -8,11 +8,14 @@ the written observations table, as the dashboard reads its cached table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.operators.conform import conform_observations, spellings
+from pricelens.operators.price_index import like_for_like_index
+from pricelens.plans import storage
 from pricelens.plans.cleaning_job import CleaningOutputs, run_cleaning_job
-from pricelens.plans.storage import filesystem
 from pricelens.sources.tables import PriceTables, load_price_tables
 
 _RUNS: dict[tuple[str, str, tuple], CleaningOutputs] = {}
@@ -30,7 +33,7 @@ def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
     """Names, sizes and times of the raw tables' files: new deliveries change it."""
     state = []
     for name in ("price_sheets", "price_lines"):
-        fs, path, _ = filesystem(spark, f"{tables_dir}/{name}.parquet")
+        fs, path, _ = storage.filesystem(spark, f"{tables_dir}/{name}.parquet")
         state += sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
     return tuple(state)
 
@@ -47,6 +50,26 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned(spark, tables_dir).read(spark, "observations")
 
 
+def _derived(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table kept beside the cleaning run's own, written when it is first asked for."""
+    run = cleaned(spark, tables_dir)
+    if storage.current_version(spark, run.path(name)) is None:
+        storage.publish(build(), run.path(name))
+    return run.read(spark, name)
+
+
+def conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis table: observations in one unit and with one spelling per name."""
+    obs = observations(spark, tables_dir)
+    texts = _derived(spark, tables_dir, "spellings", lambda: spellings(obs))
+    return _derived(spark, tables_dir, "conformed", lambda: conform_observations(obs, texts))
+
+
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly like-for-like price index per region."""
+    return _derived(spark, tables_dir, "price_index", lambda: like_for_like_index(conformed(spark, tables_dir)))
+
+
 def selections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir).selections
 

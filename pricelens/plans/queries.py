@@ -417,3 +417,19 @@ def market_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def egg_type_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sweeps.egg_type_premium(_obs(spark, tables_dir))
+
+
+# -- analysis table and what is built on it -----------------------------------------------------
+
+def conform_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations in one price unit and with one spelling per name, as written for analysis."""
+    return catalog.conformed(spark, tables_dir)
+
+
+def like_for_like_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.price_index(spark, tables_dir)
+
+
+def price_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.price_index import price_level_breaks as breaks
+    return breaks(catalog.price_index(spark, tables_dir))
