@@ -19,6 +19,7 @@ from pricelens.plans import catalog, storage, sweeps
 from pricelens.plans.selections import SelectionReports
 from pricelens.sources.deliveries import current_sheets
 from pricelens.sources.deliveries import latest_sheet_deliveries as deliveries_of
+from pricelens.sources.deliveries import replaced_deliveries
 from pricelens.sources.sheet_reader import read_sheet_lines as reader_of
 from pricelens.sources.sheet_reader import rejected_sheets
 
@@ -433,3 +434,35 @@ def like_for_like_price_index(spark: SparkSession, tables_dir: str) -> DataFrame
 def price_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.price_index import price_level_breaks as breaks
     return breaks(catalog.price_index(spark, tables_dir))
+
+
+def feed_cost_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.feed import feed_cost_at_sale as with_feed
+    return with_feed(catalog.conformed(spark, tables_dir))
+
+
+def price_quantile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price quantiles at three levels, from the written daily summaries."""
+    from pricelens.operators.rollup import daily_price_sketches
+    from pricelens.operators.rollup import price_quantile_rollup as rollup
+    daily = _publish(spark, daily_price_sketches(catalog.conformed(spark, tables_dir)), "daily_price_sketches")
+    return rollup(daily)
+
+
+# -- deliveries over time --------------------------------------------------------------------------
+
+def published_direction_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each region's published direction changed as sheets arrived."""
+    from pricelens.operators.publication import published_direction_changes as changes
+    t = catalog.tables(spark, tables_dir)
+    current = catalog.cleaned(spark, tables_dir).read(spark, "staged")
+    replaced = cleaning.staged_from_deliveries(replaced_deliveries(t.sheets, t.lines))
+    priced = [rows.where("status = 'ok' and selling_price_vnd is not null").select(
+        "sheet_id", "date", "region", F.col("selling_price_vnd").alias("price")) for rows in (current, replaced)]
+    return changes(priced[0].unionAll(priced[1]), t.sheets)
+
+
+def sheet_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.revisions import sheet_revision_history as revisions
+    t = catalog.tables(spark, tables_dir)
+    return revisions(t.sheets, t.lines)

@@ -35,11 +35,20 @@ def latest_sheet_deliveries(sheets: DataFrame, lines: DataFrame) -> DataFrame:
     per-sheet step (width, first data line, date format) reuse that partitioning.
     Lines of unknown sheets are dropped by the inner join.
     """
-    cur = current_sheets(sheets)
+    return _lines_of(current_sheets(sheets), lines)
+
+
+def replaced_deliveries(sheets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of all deliveries that a later one of the same file has replaced, each once."""
+    replaced = sheets.join(current_sheets(sheets), "sheet_id", "left_anti")
+    return _lines_of(replaced.select("file_path", "sheet_id", "received_at"), lines)
+
+
+def _lines_of(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     # A shuffled hash join keeps the lines unsorted until the one sort by
     # (sheet_id, line_no) that the de-duplication and the sheet windows share;
-    # the build side is one row per current sheet of the partition.
-    joined = lines.select("sheet_id", "line_no", "cells").join(cur.hint("shuffle_hash"), "sheet_id", "inner")
+    # the build side is one row per sheet of the partition.
+    joined = lines.select("sheet_id", "line_no", "cells").join(chosen.hint("shuffle_hash"), "sheet_id", "inner")
     # Hash-partition by sheet alone: the de-duplication on (sheet_id, line_no)
     # and all per-sheet windows downstream are then satisfied without another shuffle.
     deduped = joined.repartition("sheet_id").dropDuplicates(["sheet_id", "line_no"])
