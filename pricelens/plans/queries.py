@@ -466,3 +466,10 @@ def sheet_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.revisions import sheet_revision_history as revisions
     t = catalog.tables(spark, tables_dir)
     return revisions(t.sheets, t.lines)
+
+
+def market_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested names for markets that look misspelled, from the written list of names."""
+    from pricelens.operators.market_names import market_name_matches as matches
+    from pricelens.operators.market_names import market_names
+    return matches(_publish(spark, market_names(catalog.conformed(spark, tables_dir)), "market_names"))
