@@ -223,38 +223,42 @@ def _typed_columns(rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return step2.select(*out)
 
 
-def scale_stats(grouped: GroupedData, col: str = "selling_price_vnd", threshold: float = KVND_MEDIAN_THRESHOLD,
-                keys: tuple[str, ...] = ()) -> DataFrame:
-    """One-pass exact test of "median below threshold" for each group, without sorting.
-
-    With n non-null values, k of them below the threshold, lo the largest of
-    those and hi the smallest of the rest, the median is below the threshold
-    exactly when 2k > n, or 2k = n and (lo + hi) / 2 < threshold.  All four are
-    plain aggregates, so the decision costs one partial aggregation per task.
-    """
-    x = F.col(col)
-    below = x < F.lit(threshold)
-    stats = grouped.agg(
+def scale_counts(grouped: GroupedData) -> DataFrame:
+    """What decides whether a group's median price is below the threshold, without sorting (see :func:`scale_choice`)."""
+    x = F.col("selling_price_vnd")
+    below = x < F.lit(KVND_MEDIAN_THRESHOLD)
+    return grouped.agg(
         F.count(x).alias("n_prices"),
         F.count(F.when(below, x)).alias("n_below"),
         F.max(F.when(below, x)).alias("lo"),
         F.min(F.when(~below, x)).alias("hi"),
     )
+
+
+def scale_choice(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Exact test of "median below threshold" for each row of :func:`scale_counts`.
+
+    With n non-null values, k of them below the threshold, lo the largest of
+    those and hi the smallest of the rest, the median is below the threshold
+    exactly when 2k > n, or 2k = n and (lo + hi) / 2 < threshold.  All four are
+    plain aggregates, so the decision costs one partial aggregation per task,
+    and the counts of parts add up to those of the whole.
+    """
     two_k = F.col("n_below") * 2
     scaled = F.when(
         F.col("n_prices") > 0,
         (two_k > F.col("n_prices"))
-        | ((two_k == F.col("n_prices")) & ((F.col("lo") + F.col("hi")) / 2 < F.lit(threshold))),
+        | ((two_k == F.col("n_prices")) & ((F.col("lo") + F.col("hi")) / 2 < F.lit(KVND_MEDIAN_THRESHOLD))),
     )
-    return stats.select(
+    return counts.select(
         *keys, "n_prices", scaled.alias("scaled"),
         F.when(scaled, F.lit(KVND_FACTOR)).when(~scaled, F.lit(1.0)).alias("factor"),
     )
 
 
 def scale_decision_stats(prices: DataFrame) -> DataFrame:
-    """The decision of :func:`scale_stats` for the whole table: one row."""
-    return scale_stats(prices.groupBy())
+    """The table-wide decision: one row."""
+    return scale_choice(scale_counts(prices.groupBy()))
 
 
 def scaled_observations(typed: DataFrame, factor: Column) -> DataFrame:

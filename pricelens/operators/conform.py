@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.cleaning import DEFAULT_EGG_TYPE, scale_stats
+from pricelens.operators.cleaning import DEFAULT_EGG_TYPE, scale_choice, scale_counts
 
 NAMES = ("region", "market", "egg_type")
 HAS_NAME = r"[\p{L}\p{N}]"
@@ -58,7 +58,7 @@ def spellings(obs: DataFrame) -> DataFrame:
 
 def sheet_factors(obs: DataFrame) -> DataFrame:
     """``sheet_id, factor``: 1000 where a sheet's own median selling price is below 100, else 1."""
-    return scale_stats(obs.groupBy("sheet_id"), keys=("sheet_id",)).select("sheet_id", "factor")
+    return scale_choice(scale_counts(obs.groupBy("sheet_id")), keys=("sheet_id",)).select("sheet_id", "factor")
 
 
 def conform_observations(obs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -106,8 +106,14 @@ def names() -> list[str]:
     return sorted(_PARTS)
 
 
+# Queries whose observations are those of all deliveries, replaced ones too.
+_EVERY_DELIVERY = ("stream_late_lines",)
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for a query, without filters (all settings null)."""
     parts = [(_HERE / f"{p}.sql").read_text() for p in _PARTS[name]]
+    if name in _EVERY_DELIVERY:
+        parts[0] = parts[0].replace(" AND s.rn = 1", "")
     parts.append((_HERE / f"{_FINAL.get(name, name)}.sql").read_text())
     return "\n".join(parts)

@@ -1,13 +1,12 @@
-, cur AS (SELECT sheet_id, received_at FROM ranked_sheets WHERE rn = 1),
-sheet_max AS (
-    SELECT c.sheet_id, c.received_at, max(o.date) AS max_date
-    FROM cur c LEFT JOIN observations o USING (sheet_id) GROUP BY c.sheet_id, c.received_at
+, arrivals AS (
+    SELECT s.sheet_id, s.received_at, s.rn, max(o.date) AS max_date
+    FROM ranked_sheets s LEFT JOIN observations o USING (sheet_id) GROUP BY ALL
 ),
 marks AS (
-    SELECT sheet_id, received_at,
+    SELECT sheet_id, received_at, rn,
            max(max_date) OVER (ORDER BY received_at, sheet_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                - INTERVAL 14 DAY AS watermark
-    FROM sheet_max
+    FROM arrivals
 )
 SELECT o.sheet_id, o.line_no, o.date, m.watermark, m.received_at
-FROM observations o JOIN marks m USING (sheet_id) WHERE o.date < m.watermark
+FROM observations o JOIN marks m USING (sheet_id) WHERE o.date < m.watermark AND m.rn = 1

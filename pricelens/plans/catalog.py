@@ -33,7 +33,7 @@ def _file_state(spark: SparkSession, tables_dir: str) -> tuple:
     """Names, sizes and times of the raw tables' files: new deliveries change it."""
     state = []
     for name in ("price_sheets", "price_lines"):
-        fs, path, _ = storage.filesystem(spark, f"{tables_dir}/{name}.parquet")
+        fs, path = storage.filesystem(spark, f"{tables_dir}/{name}.parquet")
         state += sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(path))
     return tuple(state)
 
@@ -53,7 +53,7 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _derived(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
     """A table kept beside the cleaning run's own, written when it is first asked for."""
     run = cleaned(spark, tables_dir)
-    if storage.current_version(spark, run.path(name)) is None:
+    if not storage.is_published(spark, run.path(name)):
         storage.publish(build(), run.path(name))
     return run.read(spark, name)
 

@@ -24,8 +24,9 @@ from pricelens.sources.sheet_reader import read_sheet_lines as reader_of
 from pricelens.sources.sheet_reader import rejected_sheets
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    table = f"{storage.new_run_dir(spark, name)}/{name}"
+def _publish(spark: SparkSession, tables_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Replace the report ``name`` for this folder of tables, and return it as written."""
+    table = storage.place_of(spark, name, tables_dir)
     storage.publish(df, table)
     return storage.read_current(spark, table)
 
@@ -57,7 +58,7 @@ def latest_sheet_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_sheet_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reader rows of the accepted sheets; sheets with an over-long line are recorded in a side table."""
     t = catalog.tables(spark, tables_dir)
-    _publish(spark, rejected_sheets(deliveries_of(t.sheets, t.lines)), "rejected_sheets")
+    _publish(spark, tables_dir, rejected_sheets(deliveries_of(t.sheets, t.lines)), "rejected_sheets")
     return _reader_rows(spark, tables_dir)
 
 
@@ -142,11 +143,11 @@ def recent_vs_previous(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def direction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, reports.direction_report(_obs(spark, tables_dir)), "direction_report")
+    return _publish(spark, tables_dir, reports.direction_report(_obs(spark, tables_dir)), "direction_report")
 
 
 def volatility_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, reports.volatility_report(_obs(spark, tables_dir)), "volatility_report")
+    return _publish(spark, tables_dir, reports.volatility_report(_obs(spark, tables_dir)), "volatility_report")
 
 
 def most_volatile_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def trailing_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observations_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The observations in date order with their position, written in that order."""
     from pricelens.plans.export import observations_by_date as export
-    return _publish(spark, export(_obs(spark, tables_dir)), "observations_by_date")
+    return _publish(spark, tables_dir, export(_obs(spark, tables_dir)), "observations_by_date")
 
 
 # -- saved selections ------------------------------------------------------------
@@ -212,11 +213,11 @@ def _selection_reports(spark: SparkSession, tables_dir: str) -> SelectionReports
 
 
 def selection_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, _selection_reports(spark, tables_dir).summaries(), "selection_summaries")
+    return _publish(spark, tables_dir, _selection_reports(spark, tables_dir).summaries(), "selection_summaries")
 
 
 def selection_region_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, _selection_reports(spark, tables_dir).region_means(), "selection_region_means")
+    return _publish(spark, tables_dir, _selection_reports(spark, tables_dir).region_means(), "selection_region_means")
 
 
 def selection_region_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,15 +225,15 @@ def selection_region_extremes(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def selection_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, _selection_reports(spark, tables_dir).weekly_series(), "selection_weekly_series")
+    return _publish(spark, tables_dir, _selection_reports(spark, tables_dir).weekly_series(), "selection_weekly_series")
 
 
 def selection_direction_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, _selection_reports(spark, tables_dir).direction_reports(), "selection_direction_reports")
+    return _publish(spark, tables_dir, _selection_reports(spark, tables_dir).direction_reports(), "selection_direction_reports")
 
 
 def selection_volatility_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, _selection_reports(spark, tables_dir).volatility_reports(),
+    return _publish(spark, tables_dir, _selection_reports(spark, tables_dir).volatility_reports(),
                     "selection_volatility_reports")
 
 
@@ -251,7 +252,7 @@ def saved_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.plans.refresh import refresh_dashboard as refresh
     t = catalog.tables(spark, tables_dir)
-    return refresh(spark, _obs(spark, tables_dir), t.selections)
+    return refresh(spark, _obs(spark, tables_dir), t.selections, storage.place_of(spark, "dashboard", tables_dir))
 
 
 # -- sweeps over dimension values and windows ------------------------------------------
@@ -364,22 +365,19 @@ def ingest_new_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the deliveries in several runs with increasing cutoffs; return the final observations.
 
     The cutoffs split the span of received_at evenly; the last is the latest
-    receipt, so the result equals the full cleaning job.  The final cutoff is
-    applied twice to show that a repeated run leaves the table unchanged.
+    receipt, so the result equals the full cleaning job.
     """
     from pricelens.streaming.jobs import ingest_until
 
     t = catalog.tables(spark, tables_dir)
     span = t.sheets.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    root = f"{storage.new_run_dir(spark, 'ingest')}/state"
+    root = storage.new_run_dir(spark, "ingest")
     if span["hi"] is None:
         return ingest_until(spark, root, t.sheets, t.lines, "1970-01-01 00:00:00").observations()
     step = (span["hi"] - span["lo"]) / INGEST_RUNS
-    cutoffs = [span["lo"] + step * i for i in range(1, INGEST_RUNS)] + [span["hi"], span["hi"]]
-    view = None
-    for cutoff in cutoffs:
-        view = ingest_until(spark, root, t.sheets, t.lines, cutoff)
-    return view.observations()
+    for i in range(1, INGEST_RUNS):
+        ingest_until(spark, root, t.sheets, t.lines, span["lo"] + step * i)
+    return ingest_until(spark, root, t.sheets, t.lines, span["hi"]).observations()
 
 
 # -- models ------------------------------------------------------------------------------
@@ -445,7 +443,7 @@ def price_quantile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly price quantiles at three levels, from the written daily summaries."""
     from pricelens.operators.rollup import daily_price_sketches
     from pricelens.operators.rollup import price_quantile_rollup as rollup
-    daily = _publish(spark, daily_price_sketches(catalog.conformed(spark, tables_dir)), "daily_price_sketches")
+    daily = _publish(spark, tables_dir, daily_price_sketches(catalog.conformed(spark, tables_dir)), "daily_price_sketches")
     return rollup(daily)
 
 
@@ -472,4 +470,4 @@ def market_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggested names for markets that look misspelled, from the written list of names."""
     from pricelens.operators.market_names import market_name_matches as matches
     from pricelens.operators.market_names import market_names
-    return matches(_publish(spark, market_names(catalog.conformed(spark, tables_dir)), "market_names"))
+    return matches(_publish(spark, tables_dir, market_names(catalog.conformed(spark, tables_dir)), "market_names"))

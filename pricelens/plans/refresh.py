@@ -1,8 +1,8 @@
 """Recompute and publish every precomputed dashboard table for all saved selections.
 
-Each table is published as a new version and becomes visible only when
-complete, so readers never see a half-written table; a rerun after a stop
-writes fresh versions of the same content.  The observation cells are
+Each table has one fixed place under the dashboard's folder.  A run replaces it as a
+whole once the new content is complete, so readers never see a half-written table, and
+a rerun after a stop writes the same content again.  The observation cells are
 written once per run and shared by all seven tables.
 """
 
@@ -23,9 +23,8 @@ TABLES = (
 
 
 def refresh_dashboard(spark: SparkSession, obs: DataFrame, selections: DataFrame,
-                      out_dir: str | None = None) -> DataFrame:
-    """Publish the seven selection tables under ``out_dir`` and return per-selection row counts."""
-    base = out_dir or storage.new_run_dir(spark, "dashboard")
+                      base: str) -> DataFrame:
+    """Replace the seven selection tables under the folder ``base`` and return per-selection row counts."""
     storage.publish(observation_cells(obs), f"{base}/_cells")
     cells = storage.read_current(spark, f"{base}/_cells")
     rep = SelectionReports(obs, selections, cells=cells)

@@ -1,16 +1,15 @@
-"""Where jobs write, and how a table is replaced as a whole.
-
-Jobs write under the shared folder named by ``spark.checkpoint.dir`` (read
-from the session).  A table is published by writing a new version folder and
-then adding a commit file that names it under the table's ``_commits``
-folder; readers follow the newest commit, so a table is never seen
-half-written, and a rerun after a stop simply writes a new version.  Nothing
-is deleted: old versions stay until an operator's retention policy removes
-them.
+"""Where jobs write, and how a written table is replaced as a whole.
+
+Jobs write plain Parquet under the shared folder named by ``spark.checkpoint.dir``.
+Every write of a table is a folder of its own, and readers take the latest one that
+Spark has marked as complete, so a table is never seen half-written and a run that
+stopped is simply run again.  Nothing is deleted: old folders stay until an operator's
+retention policy removes them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -18,76 +17,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.session import workspace
 
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, unique per run."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{workspace(spark)}/pricelens/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def place_of(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed folder of a job's tables for one source of data: every run writes there."""
+    return f"{workspace(spark)}/pricelens/{job}/{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def filesystem(spark: SparkSession, path: str):
-    """(Hadoop FileSystem, Path, JVM view) for a path, for small metadata files and listings."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a side file, then rename over the target."""
-    fs, target, jvm = filesystem(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"could not commit {path}")
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = filesystem(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
-def publish(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir`` and make it current."""
-    version = f"v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
-    path = f"{table_dir}/{version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    _write_text(df.sparkSession, f"{table_dir}/_commits/{time.time_ns():020d}", version)
-    return path
+    """(Hadoop FileSystem, Path) for a path, for listings."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the newest committed version, or None."""
-    fs, commits, _ = filesystem(spark, f"{table_dir}/_commits")
-    if not fs.exists(commits):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(commits)
-                   if not st.getPath().getName().endswith(".tmp"))
-    if not names:
-        return None
-    v = _read_text(spark, f"{table_dir}/_commits/{names[-1]}")
-    return f"{table_dir}/{v}" if v else None
+def complete_writes(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the folders under ``table_dir`` that were written to their end, in order."""
+    fs, table = filesystem(spark, table_dir)
+    if not fs.exists(table):
+        return []
+    names = sorted(status.getPath().getName() for status in fs.listStatus(table))
+    return [name for name in names if fs.exists(filesystem(spark, f"{table_dir}/{name}/_SUCCESS")[1])]
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = current_version(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"no published version under {table_dir}")
-    return spark.read.parquet(path)
+def publish(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as the table at ``table_dir``; it replaces what was there once it is complete."""
+    path = f"{table_dir}/written-{time.time_ns():020d}"
+    df.write.parquet(path)
+    return path
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    return _read_text(spark, path)
+def is_published(spark: SparkSession, table_dir: str) -> bool:
+    return bool(complete_writes(spark, table_dir))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    _write_text(spark, path, text)
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    names = complete_writes(spark, table_dir)
+    if not names:
+        raise FileNotFoundError(f"nothing published under {table_dir}")
+    return spark.read.parquet(f"{table_dir}/{names[-1]}")

@@ -1,8 +1,7 @@
 """Incremental loading: keep the observations and reports current as sheet deliveries arrive.
 
-:mod:`pricelens.streaming.state` holds the observation state as hash buckets
-of file paths, replaced copy-on-write and published through versioned
-manifests.  :func:`pricelens.streaming.apply.apply_deliveries` folds one batch
-of deliveries into that state; it is shared by the cutoff-driven batch ingest
-and by the Structured Streaming job in :mod:`pricelens.streaming.jobs`.
+:mod:`pricelens.streaming.loads` cleans each batch of deliveries once and appends it to
+plain Parquet tables.  Which deliveries still count is decided when the tables are read.
+:mod:`pricelens.streaming.jobs` has the batch load up to a cutoff and the stream,
+:mod:`pricelens.streaming.alerts` the alerts on single markets.
 """

@@ -109,7 +109,7 @@ def test_ingest_is_incremental_and_idempotent(spark, sf_small):
     want = sorted(clean_price_sheets(upto, t.lines).select("sheet_id", "line_no", "price_vnd").collect())
     assert sorted(first.observations().select("sheet_id", "line_no", "price_vnd").collect()) == want
     again = ingest_until(spark, root, t.sheets, t.lines, mid)
-    assert again.manifest.seq == first.manifest.seq
+    assert again.batches == first.batches
     final = ingest_until(spark, root, t.sheets, t.lines, span[1])
     full = sorted(clean_price_sheets(t.sheets, t.lines).select("sheet_id", "line_no", "price_vnd").collect())
     assert sorted(final.observations().select("sheet_id", "line_no", "price_vnd").collect()) == full
@@ -151,7 +151,7 @@ def test_trailing_window_counts_laws(spark, sf_small):
 @pytest.mark.parametrize("days", [0, 7])
 def test_late_lines_larger_allowance_never_adds(spark, sf_small, days):
     from pricelens.sources.deliveries import current_sheets
-    from pricelens.streaming.reports import late_lines
+    from pricelens.streaming.loads import late_lines
     obs = catalog.observations(spark, sf_small)
     t = load_price_tables(spark, sf_small)
     parts = current_sheets(t.sheets).select("sheet_id", "received_at").join(

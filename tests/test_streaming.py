@@ -1,19 +1,24 @@
-"""Incremental state and the delivery stream: restarts neither lose nor duplicate rows."""
+"""Deliveries loaded batch by batch: contents after each batch, stops, restarts and time zones."""
 
+import datetime as dt
+import os
 import tempfile
+import time
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pricelens.operators import reports
 from pricelens.operators.cleaning import clean_price_sheets
+from pricelens.plans import storage
 from pricelens.sources.tables import load_price_tables
-from pricelens.streaming.apply import apply_deliveries
-from pricelens.streaming.jobs import current_view, deliveries_from_tables, start_delivery_stream
-from pricelens.streaming.state import BucketState
+from pricelens.streaming import loads as loads_module
+from pricelens.streaming.jobs import deliveries_from_tables, ingest_until, start_delivery_stream
+from pricelens.streaming.loads import Loads, late_lines
+from tests.sheets import tables_from_csv
 
 
-def _keys(df):
+def contents(df):
     return sorted(tuple(r) for r in df.select("sheet_id", "line_no", "price_vnd").collect())
 
 
@@ -24,94 +29,102 @@ def tables(spark, sf_small):
 
 @pytest.fixture(scope="module")
 def expected(tables):
-    return _keys(clean_price_sheets(tables.sheets, tables.lines))
+    return contents(clean_price_sheets(tables.sheets, tables.lines))
 
 
-def _split(tables):
-    mid = tables.sheets.agg(F.percentile_approx(F.unix_micros(F.col("received_at").cast("timestamp")), 0.5)).first()[0]
-    d = deliveries_from_tables(tables.sheets, tables.lines)
-    early = F.unix_micros(F.col("received_at").cast("timestamp")) <= F.lit(mid)
-    return d.where(early), d.where(~early)
-
-
-def test_stream_restart_from_checkpoint(spark, tables, expected):
-    base = tempfile.mkdtemp(prefix="stream-test-")
-    first, second = _split(tables)
-    first.coalesce(1).write.parquet(f"{base}/incoming/0000")
-    q = start_delivery_stream(spark, f"{base}/incoming", f"{base}/state", f"{base}/ckpt", n_buckets=4)
-    q.awaitTermination()
-    partial = current_view(spark, f"{base}/state", 4).observations()
-    assert 0 < partial.count() < len(expected)
-    second.coalesce(1).write.parquet(f"{base}/incoming/0001")
-    q = start_delivery_stream(spark, f"{base}/incoming", f"{base}/state", f"{base}/ckpt", n_buckets=4)
-    q.awaitTermination()
-    view = current_view(spark, f"{base}/state", 4)
-    assert view.manifest.seq == 1
-    assert _keys(view.observations()) == expected
-
-
-def test_batch_stopped_before_commit_is_redone(spark, tables, expected, monkeypatch):
-    base = tempfile.mkdtemp(prefix="state-test-")
-    state = BucketState(spark, f"{base}/state", 4)
-    first, second = _split(tables)
-    apply_deliveries(state, first, "b1")
-
-    def fail(self, manifest):
-        raise RuntimeError("stopped before commit")
+@pytest.fixture(scope="module")
+def cutoffs(tables):
+    received = sorted(r[0] for r in tables.sheets.select("received_at").collect())
+    return [received[len(received) // 3], received[2 * len(received) // 3], received[-1]]
+
+
+def test_each_cutoff_equals_cleaning_what_was_received(spark, tables, cutoffs, expected):
+    root = tempfile.mkdtemp(prefix="ingest-test-")
+    for cutoff in cutoffs:
+        for _ in range(2):
+            got = ingest_until(spark, root, tables.sheets, tables.lines, cutoff)
+        known = tables.sheets.where(F.col("received_at") <= F.lit(str(cutoff)).cast("timestamp_ntz"))
+        assert contents(got.observations()) == contents(clean_price_sheets(known, tables.lines))
+    assert len(got.batches) == 3 and contents(got.observations()) == expected
+
+
+def test_a_later_batch_reads_no_earlier_line(spark, tables, cutoffs):
+    root = tempfile.mkdtemp(prefix="append-test-")
+    first = ingest_until(spark, root, tables.sheets, tables.lines, cutoffs[0])
+    before = contents(first.observations())
+    early = tables.sheets.where(F.col("received_at") <= F.lit(str(cutoffs[0])).cast("timestamp_ntz"))
+    # The first batch's raw lines are gone, and its written files stay as they are.
+    files = {f: os.path.getmtime(f) for d, _, names in os.walk(root) for f in (os.path.join(d, n) for n in names)}
+    rest = tables.lines.join(early, "sheet_id", "left_anti")
+    second = ingest_until(spark, root, tables.sheets, rest, cutoffs[1])
+    assert all(os.path.getmtime(f) == t for f, t in files.items())
+    replaced = early.join(second.current(), "sheet_id", "left_anti")
+    gone = {r[0] for r in replaced.select("sheet_id").collect()}
+    kept = [r for r in contents(second.observations()) if r[:2] in {b[:2] for b in before}]
+    assert kept == [r for r in before if r[0] not in gone]
+
+
+def test_stopped_batch_is_loaded_again_once(spark, tables, cutoffs, expected, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stop-test-")
+    ingest_until(spark, root, tables.sheets, tables.lines, cutoffs[0])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(BucketState, "commit", fail)
+        # Rows are written by then, the list of sheets is not.
+        m.setattr(loads_module, "quarantine", stop)
         with pytest.raises(RuntimeError):
-            apply_deliveries(state, second, "b2")
-    assert state.latest().batch_key == "b1"
-    apply_deliveries(state, second, "b2")
-    again = apply_deliveries(state, second, "b2")
-    assert again.seq == 1
-    view = current_view(spark, f"{base}/state", 4)
-    assert _keys(view.observations()) == expected
-
-
-def test_redelivery_replaces_earlier_rows(spark, tables):
-    base = tempfile.mkdtemp(prefix="redeliver-test-")
-    state = BucketState(spark, f"{base}/state", 4)
-    d = deliveries_from_tables(tables.sheets, tables.lines)
-    apply_deliveries(state, d, "all")
-    obs = current_view(spark, f"{base}/state", 4).observations()
-    paths = tables.sheets.groupBy("file_path").count().where("count > 1")
-    replaced = (tables.sheets.join(paths, "file_path")
-                .withColumn("latest", F.max("received_at").over(Window.partitionBy("file_path")))
-                .where(F.col("received_at") < F.col("latest")).select("sheet_id"))
-    assert obs.join(replaced, "sheet_id").count() == 0
-
-
-def test_day_cells_decide_windows_exactly(spark):
-    """Rows on a window's boundary day, before and after the anchor's time of day (made-up rows)."""
-    import datetime as dt
-
-    from pricelens.plans.selections import SelectionReports
-    from pricelens.streaming.reports import StateView
-
-    base = tempfile.mkdtemp(prefix="daycells-test-")
-    state = BucketState(spark, f"{base}/state", 2)
-    header = ["", "Date", "Unit", "Buying", "Selling", "Qty", "Market", "Region", "Type"]
-    rows, n = [(1, "x.csv", dt.datetime(2024, 6, 1), 0, header)], 0
-    anchor = dt.datetime(2024, 5, 31, 12, 0, 0)
-    stamps = [anchor - dt.timedelta(days=30, hours=h) for h in (-1, 0, 1)]
-    stamps += [anchor - dt.timedelta(weeks=k) for k in range(8)]
-    for ts in stamps:
-        n += 1
-        rows.append((1, "x.csv", dt.datetime(2024, 6, 1), n,
-                     ["", ts.strftime("%Y-%m-%d %H:%M:%S"), "p", "", str(3000 + 10 * n), "1", "M", "R", "Duck"]))
-    deliveries = spark.createDataFrame(
-        rows, "sheet_id bigint, file_path string, received_at timestamp_ntz, line_no int, cells array<string>")
-    man = apply_deliveries(state, deliveries, "one")
-    # Made-up selections: two windows around the boundary day and all time.
-    sels = spark.createDataFrame([(1, 30, None, None, None), (2, 31, None, None, None), (3, None, None, None, None)],
-                                 "selection_id bigint, window_days int, region string, egg_type string, market string")
-    view = StateView(state, man)
-    fast = sorted(tuple(r) for r in view.selection_direction_reports(sels).collect())
-    direct = sorted(tuple(r) for r in SelectionReports(view.observations(), sels).direction_reports().collect())
-    assert fast == direct
-    cells = view.selection_cells(sels)
-    n30 = cells.where("age_days <= 30").agg(F.sum("n")).first()[0]
-    assert n30 == sum(1 for ts in stamps if ts >= anchor - dt.timedelta(days=30))
+            ingest_until(spark, root, tables.sheets, tables.lines, cutoffs[2])
+    deliveries = deliveries_from_tables(tables.sheets, tables.lines)
+    deliveries.write.parquet(f"{root}/rows/until-orphan.1")
+    assert len(Loads(spark, root).batches) == 1
+    assert contents(ingest_until(spark, root, tables.sheets, tables.lines, cutoffs[2]).observations()) == expected
+
+
+def test_stream_goes_on_from_its_checkpoint(spark, tables, cutoffs, expected):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    deliveries = deliveries_from_tables(tables.sheets, tables.lines)
+    early = F.col("received_at") <= F.lit(str(cutoffs[0])).cast("timestamp_ntz")
+    for name, part in (("0", deliveries.where(early)), ("1", deliveries.where(~early))):
+        part.coalesce(1).write.parquet(f"{base}/incoming/{name}")
+        start_delivery_stream(spark, f"{base}/incoming", f"{base}/loads", f"{base}/checkpoint",
+                              f"{base}/reports", tables.selections).awaitTermination()
+        assert len(Loads(spark, f"{base}/loads").batches) == int(name) + 1
+    assert contents(Loads(spark, f"{base}/loads").observations()) == expected
+    got = storage.read_current(spark, f"{base}/reports/direction_report")
+    want = reports.direction_report(clean_price_sheets(tables.sheets, tables.lines))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("zones", [("Asia/Ho_Chi_Minh", "America/New_York"), ("UTC", "Europe/Berlin")])
+def test_cutoffs_do_not_depend_on_time_zones(spark, zones):
+    # Made-up deliveries around a night when clocks change in two of these zones.
+    times = [dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 31, 2, 30)]
+    text = ",date,unit,buying,selling\n,2024-03-31 02:15:00,,,{0}"
+    sheets, lines = tables_from_csv(spark, [(i, f"{i}.csv", t, text.format(3000 + i)) for i, t in enumerate(times)])
+    root, session, process = tempfile.mkdtemp(prefix="zone-test-"), spark.conf.get("spark.sql.session.timeZone"), os.environ.get("TZ")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zones[0])
+        os.environ["TZ"] = zones[1]
+        time.tzset()
+        counts = [ingest_until(spark, root, sheets, lines, t).observations().count() for t in times]
+        assert counts == [1, 2, 3]
+        assert [r.d for r in Loads(spark, root).observations().select(F.col("date").cast("string").alias("d")).collect()] == ["2024-03-31 02:15:00"] * 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", session)
+        os.environ.pop("TZ") if process is None else os.environ.update(TZ=process)
+        time.tzset()
+
+
+def test_late_lines_by_hand(spark):
+    day = [dt.datetime(2024, 5, d) for d in range(1, 31)]
+    # Sheet 2 replaced nothing but brought the latest date; sheet 9 came with it, later by id.
+    arrivals = spark.createDataFrame(
+        [(1, day[9], day[4]), (2, day[10], day[20]), (9, day[10], None), (3, day[11], day[25])],
+        "sheet_id bigint, received_at timestamp_ntz, max_date timestamp_ntz")
+    obs = spark.createDataFrame(
+        [(1, 1, day[0]), (9, 1, day[5]), (9, 2, day[6]), (3, 1, day[5]), (3, 2, None)],
+        "sheet_id bigint, line_no int, date timestamp_ntz")
+    got = {tuple(r)[:4] for r in late_lines(arrivals, obs, 14).collect()}
+    assert got == {(9, 1, day[5], day[6]), (3, 1, day[5], day[6])}
