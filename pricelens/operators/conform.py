@@ -36,20 +36,23 @@ def fold_name(name: Column) -> Column:
     return F.pandas_udf(_all_folded, "string")(F.regexp_replace(name, r"(?U)\s+", " "))
 
 
+def name_counts(obs: DataFrame, names: tuple[str, ...] = NAMES) -> DataFrame:
+    """``name, text, n, folded``: every text of the name columns, its rows, and what it is compared by.
+
+    Texts without a letter or digit name nothing and are left out.
+    """
+    texts = F.explode(F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))])).alias("name", "text")
+    counts = obs.groupBy(*names).count().select("count", texts).groupBy("name", "text").agg(F.sum("count").alias("n"))
+    return counts.where(F.col("text").rlike(HAS_NAME)).withColumn("folded", fold_name(F.col("text")))
+
+
 def spellings(obs: DataFrame) -> DataFrame:
     """``name, text, spelling``: for each text of each name column, the spelling that replaces it.
 
     The commonest spelling wins, then the smallest text.  The default egg type
-    always wins over its variants.  Texts without a letter or digit name
-    nothing and have a null spelling.
+    always wins over its variants.
     """
-    counts = (
-        obs.groupBy(*NAMES).count()
-        .select("count", F.explode(F.create_map(*[x for n in NAMES for x in (F.lit(n), F.col(n))])).alias("name", "text"))
-        .where(F.col("text").isNotNull())
-        .groupBy("name", "text").agg(F.sum("count").alias("n"))
-    )
-    named = counts.where(F.col("text").rlike(HAS_NAME)).withColumn("folded", fold_name(F.col("text")))
+    named = name_counts(obs)
     best = named.groupBy("name", "folded").agg(F.min(F.struct(-F.col("n"), "text")).getField("text").alias("spelling"))
     default = (F.col("name") == "egg_type") & (F.col("folded") == folded(DEFAULT_EGG_TYPE))
     return named.join(best, ["name", "folded"]).select(

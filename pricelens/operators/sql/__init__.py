@@ -92,6 +92,7 @@ _STREAM_SAME_AS = {
 for _name, _same in _STREAM_SAME_AS.items():
     _PARTS[_name] = _PARTS[_same]
 _PARTS["stream_late_lines"] = _BASE
+_PARTS["stream_market_alerts"] = _BASE
 _PARTS["read_csv_sheets"] = _BASE
 _PARTS["source_quality_report"] = _BASE
 _PARTS["egg_type_premium"] = _BASE
@@ -107,7 +108,7 @@ def names() -> list[str]:
 
 
 # Queries whose observations are those of all deliveries, replaced ones too.
-_EVERY_DELIVERY = ("stream_late_lines",)
+_EVERY_DELIVERY = ("stream_late_lines", "stream_market_alerts")
 
 
 def reference_sql(name: str) -> str:

@@ -5,6 +5,7 @@ Each batch adds one folder to each table:
 * ``rows``: the priced rows of all its sheets, in the unit they were written in;
 * ``rejected``: data lines that give no observation, with the reason;
 * ``weeks``: sum and count of prices per sheet, region and week;
+* ``quotes``: median price per sheet, market and egg type, for alerts;
 * ``sheets``: one row per delivery, with its price counts and latest date.
 
 Earlier batches are never read again to add one.  A re-delivered file's old rows stay in
@@ -34,6 +35,7 @@ from pricelens.plans.cleaning_job import quarantine
 from pricelens.plans.selections import SelectionReports
 from pricelens.plans.storage import complete_writes
 from pricelens.sources.deliveries import current_sheets
+from pricelens.streaming.alerts import market_quotes
 
 LATE_ALLOWED_DAYS = 14
 
@@ -72,6 +74,8 @@ class Loads:
             "rejected": quarantine(staged, F.lit(1.0)),
             "weeks": rows.groupBy("sheet_id", "region", week_end(F.col("date")).alias("week_end")).agg(
                 F.sum("selling_price_vnd").alias("total"), F.count("selling_price_vnd").alias("n")),
+            # One file, so that a stream that follows this table takes a batch whole.
+            "quotes": market_quotes(rows, sheets).repartition(1),
             "sheets": sheets.join(counts, "sheet_id", "left").join(latest, "sheet_id", "left"),
         }
         for name, table in tables.items():
