@@ -19,6 +19,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,17 +178,22 @@ class Encoder:
         return mark.join([self.encode_spaced(SPACE + first), *map(self.encode_spaced, rest)])
 
     def encode_spaced(self, text: str) -> bytes:
-        known, out = self.known, []
-        for chunk in self.chunks.findall(text.replace(" ", SPACE)):
-            ids = known.get(chunk)
-            if ids is None:
-                ids = np.array(self.best_path(chunk), "<i4").tobytes()
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(chunk) < 64:
-                    known[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
+        chunks = self.chunks.findall(text.replace(" ", SPACE))
+        coded = list(map(self.known.get, chunks))
+        if None in coded:
+            coded = [self.learned(chunk) if ids is None else ids for chunk, ids in zip(chunks, coded, strict=True)]
+        return b"".join(coded)
+
+    def learned(self, chunk: str) -> bytes:
+        """The chunk's ids, remembered if it is short."""
+        ids = self.known.get(chunk)
+        if ids is None:
+            ids = np.array(self.best_path(chunk), "<i4").tobytes()
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            if len(chunk) < 64:
+                self.known[chunk] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -196,11 +202,11 @@ def encoder(model: Model) -> Encoder:
 
 
 @lru_cache(maxsize=1)
-def spellings(model: Model) -> list[bytes]:
+def spellings(model: Model) -> pa.Array:
     table = [piece.replace(SPACE, " ").encode() for piece in model.pieces]
     for byte, i in enumerate(model.byte_ids):
         table[i] = bytes([byte])
-    return table
+    return pa.array(table, pa.large_binary())
 
 
 def encode_batch(model: Model) -> Callable[[pa.Array], pa.Array]:
@@ -216,15 +222,16 @@ def encode_batch(model: Model) -> Callable[[pa.Array], pa.Array]:
 
 def decode_batch(model: Model) -> Callable[[pa.Array], pa.Array]:
     def decode(ids: pa.Array) -> pa.Array:
-        table = spellings(model)
-
-        def text(row: pa.Scalar) -> str | None:
-            if not row.is_valid:
-                return None
-            joined = b"".join([table[i] for i in row.values.to_numpy(zero_copy_only=False).tolist()])
-            return joined.decode(errors="replace").removeprefix(" ")
-
-        return pa.array([text(row) for row in ids], pa.string())
+        """All rows at once: the spelling of every piece, joined by row, without the space that encoding puts first."""
+        offsets = pa.array(ids.offsets.to_numpy(), mask=np.append(~np.asarray(ids.is_valid()), False))
+        rows = pa.ListArray.from_arrays(offsets, spellings(model).take(ids.values))
+        joined = pc.binary_join(rows, pa.scalar(b"", pa.large_binary()))
+        spaced = pc.starts_with(joined, b" ")
+        joined = pc.if_else(spaced, pc.binary_replace_slice(joined, 0, 1, b""), joined)
+        try:
+            return joined.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:  # byte pieces that make no characters
+            return pa.array([x if x is None else x.decode(errors="replace") for x in joined.to_pylist()], pa.string())
 
     return decode
 
