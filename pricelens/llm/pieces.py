@@ -25,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Encoded chunks that a worker remembers; it forgets them all when there are more.
-REMEMBERED = 400_000
+#: Encoded words and chunks that a worker remembers; it forgets them all when there are more.
+REMEMBERED = 1_000_000
 #: Score of a character that no piece covers; far below any path through pieces.
 UNKNOWN_SCORE = -1e6
+#: Matches whole texts.
+WHOLE = ".+"
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -72,9 +74,13 @@ class Encoder:
             self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.grown = lru_cache(maxsize=None)(self.edges)  # one entry for each piece at most
         self.follows = lru_cache(maxsize=500_000)(self.stable)
-        self.chunks = re.compile(self.chunk_pattern(), re.DOTALL)
+        pattern = self.chunk_pattern()
+        self.chunks = re.compile(pattern, re.DOTALL)
+        #: No piece goes on over a single space, so words are encoded apart, too.
+        self.by_word = pattern != WHOLE
 
     def chunk_pattern(self) -> str:
         """Chunks that no piece crosses, so that each is encoded on its own and remembered.
@@ -85,7 +91,7 @@ class Encoder:
         letter, other = r"[^\W\d_²³¹]", rf"(?:(?![{SPACE}\n])[\W\d_²³¹])"
         crossing = re.compile(rf"\n.|.\n|[^{SPACE}]{SPACE}|{letter}{other}", re.DOTALL)
         if any(crossing.search(piece) for piece in self.ids):
-            return ".+"
+            return WHOLE
         return rf"{SPACE}*{other}*{letter}+|{SPACE}*{other}+|{SPACE}+|\n+"
 
     def edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
@@ -135,10 +141,10 @@ class Encoder:
 
     def last_merged(self, chunk: str) -> list[int]:
         """The last piece of every prefix of the chunk, by a merge model; -1 where no piece ends."""
-        last, sizes, follows = [-1] * (len(chunk) + 1), self.sizes, self.follows
+        last, sizes, follows, done = [-1] * (len(chunk) + 1), self.sizes, self.follows, -1
         for at, i in self.automaton.iter(chunk):
-            if last[at + 1] < 0 and follows(last[at + 1 - sizes[i]], i):
-                last[at + 1] = i
+            if at != done and follows(last[at + 1 - sizes[i]], i):
+                last[at + 1], done = i, at
         return last
 
     def last_scored(self, chunk: str) -> list[int]:
@@ -173,16 +179,33 @@ class Encoder:
         """Literal space marks are spelled out, so that decoding doesn't take them for spaces."""
         if not text:
             return b""
+        words = text.split(" ")
+        if self.by_word and SPACE not in text and "" not in words:
+            coded = list(map(self.words.get, words))
+            if None in coded:
+                coded = [self.learned_word(word) if ids is None else ids for word, ids in zip(words, coded, strict=True)]
+            return b"".join(coded)
         first, *rest = text.split(SPACE)
         mark = np.array(self.spelled(SPACE), "<i4").tobytes()
         return mark.join([self.encode_spaced(SPACE + first), *map(self.encode_spaced, rest)])
 
     def encode_spaced(self, text: str) -> bytes:
-        chunks = self.chunks.findall(text.replace(" ", SPACE))
-        coded = list(map(self.known.get, chunks))
-        if None in coded:
-            coded = [self.learned(chunk) if ids is None else ids for chunk, ids in zip(chunks, coded, strict=True)]
-        return b"".join(coded)
+        return b"".join(map(self.learned, self.chunks.findall(text.replace(" ", SPACE))))
+
+    def learned_word(self, word: str) -> bytes:
+        """The ids of a word and the space before it, remembered if it is short."""
+        ids = self.words.get(word)
+        if ids is None:
+            first, *rest = self.chunks.findall(SPACE + word)
+            if rest:
+                ids = self.learned_word(first[1:]) + b"".join(map(self.learned, rest))
+            else:
+                ids = np.array(self.best_path(first), "<i4").tobytes()
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            if len(word) < 64:
+                self.words[word] = ids
+        return ids
 
     def learned(self, chunk: str) -> bytes:
         """The chunk's ids, remembered if it is short."""
