@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Encoded words and chunks that a worker remembers; it forgets them all when there are more.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 #: Score of a character that no piece covers; far below any path through pieces.
 UNKNOWN_SCORE = -1e6
 #: Matches whole texts.
