@@ -43,6 +43,7 @@ este sitio usa cookies
 MENU_ENTRIES = """
 home|about|about us|contact|contact us|products|services|login|log in|logout|sign in|sign up|register|search|menu|news
 blog|shop|cart|account|my account|help|support|faq|careers|sitemap|privacy|terms|next|previous
+start|team|our team|prices|pricing|gallery|opening hours|events|press|partners|subscribe|newsletter|downloads|imprint
 startseite|über uns|kontakt|produkte|leistungen|anmelden|registrieren|suche|menü|aktuelles|warenkorb|konto|mein konto
 hilfe|karriere|impressum|datenschutz|agb
 accueil|à propos|produits|connexion|inscription|recherche|actualités|boutique|panier|compte|mon compte|aide
@@ -57,6 +58,12 @@ MAX_ENTRY_WORDS = 3
 #: So many words of menu entries on one line, or short entries on successive lines, are a menu.
 MIN_MENU_WORDS = 3
 MIN_SHORT_ENTRIES = 5
+#: Known entries among them; without these the lines are a list of goods, places or names.
+MIN_KNOWN_ENTRIES = 2
+#: A table row is content, however many bars part its cells.
+TABLE_ROW = r"^\s*\|.*\|\s*$"
+#: Marks of code and formulas, which may outnumber letters.
+CODE_MARKS = r"()\[\]{}=+\-*/<>^_.,:;'\"\\"
 
 _WORD = r"[\p{L}&][\p{L}\p{M}'’&-]*+"
 _ENTRY = rf"{_WORD}(?: +{_WORD}){{0,2}}"
@@ -109,8 +116,8 @@ def menu_marks(lines: Column) -> Column:
     """An ``x`` for every line that only its neighbours show to be part of a menu.
 
     Those are two successive lines or more of menu entries, and long runs of short
-    lines without end punctuation.  Blank lines do not end a run.  A single short line
-    is a heading.
+    lines without end punctuation with some known entries among them.  Blank lines do
+    not end a run.  A single short line is a heading.
     """
 
     def mark(line: Column) -> Column:
@@ -125,7 +132,8 @@ def menu_marks(lines: Column) -> Column:
 
     marks = F.array_join(F.transform(lines, mark), "")
     # A match begins where a run does and goes on letter by letter.
-    marks = F.regexp_replace(marks, rf"(?:\G(?!^)|(?=[ms](?:b*+[ms]){{{MIN_SHORT_ENTRIES - 1}}}))[msb]", "x")
+    long, known = rf"(?=b*+[ms](?:b*+[ms]){{{MIN_SHORT_ENTRIES - 1}}})", rf"(?=(?:[sb]*+m){{{MIN_KNOWN_ENTRIES}}})"
+    marks = F.regexp_replace(marks, rf"(?:\G(?!^)|(?<![msb]){long}{known})[msb]", "x")
     return F.split(F.regexp_replace(marks, r"(?:\G(?!^)|(?=mb*+m))[mb]", "x"), "")
 
 
@@ -140,15 +148,17 @@ def line_fails(line: Column) -> Column:
     furniture = (F.length(text) <= MAX_FURNITURE_CHARS) & F.lower(F.trim(text, F.lit(".! " + SPACES))).isin(
         *BOILERPLATE
     )
-    menu = text.rlike(SEPARATED_ENTRIES) | ((n >= MIN_MENU_WORDS) & text.rlike(MENU_LINE))
-    # More punctuation than letters and digits.
-    marks = F.length(F.regexp_replace(text, r"[\p{L}\p{M}\p{N}\s]+", ""))
-    noise = 2 * marks > F.length(F.array_join(line["words"], ""))
+    table = text.rlike(TABLE_ROW)
+    menu = (text.rlike(SEPARATED_ENTRIES) & ~table) | ((n >= MIN_MENU_WORDS) & text.rlike(MENU_LINE))
+    # More punctuation than letters and digits, or nothing else.
+    marks = F.length(F.regexp_replace(text, rf"[\p{{L}}\p{{M}}\p{{N}}\s{CODE_MARKS}]+", ""))
+    noise = (2 * marks > F.length(F.array_join(line["words"], ""))) | ~text.rlike(r"[\p{L}\p{N}]")
     return (
         furniture
         | menu
         | (
             (n >= MIN_LINE_WORDS)
+            & ~table
             & ((line["symbols"] > MAX_SYMBOLS_PER_WORD * n) | shouting | (stutter > MAX_STUTTER * n) | noise)
         )
     )
@@ -172,7 +182,8 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
         F.split(whole(text), "\n"),
         lambda x: F.struct(x.alias("text"), words(x).alias("words"), count_symbols(x).alias("symbols")),
     )
-    lines = docs.withColumn("_lines", parts)
+    # The input's columns wait in one, so that none of their names can clash.
+    lines = docs.select(F.struct("*").alias("_row"), parts.alias("_lines"))
     judged = lines.withColumns(
         {
             "_words": F.flatten(F.col("_lines.words")),
@@ -200,9 +211,11 @@ def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     ).drop("_lines", "_words", "_good")
     n = F.col("n_words")
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n)
-    return (
+    judged = (
         summed.withColumn("base_failed", failed)
         .withColumn("lost_percent", F.when(n > 0, 100.0 * F.col("_lost") / n).otherwise(100.0))
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_percent") <= MAX_LOST_PERCENT))
         .drop("_lost")
     )
+    added = [c for c in judged.columns if c != "_row"]
+    return judged.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in added], *added)

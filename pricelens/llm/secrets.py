@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 from pricelens.llm.tables import keep
 from pricelens.llm.text import let, whole
 
+#: Random-looking letters and digits, perhaps behind a short prefix such as ``sk_live_``: capitals, small letters and
+#: two digits, but no run of small letters as words have, and no part of an address, a path or a dashed id.
+BARE = (
+    r"(?<![A-Za-z0-9+/_.:%@=&?#~-])(?:[a-z]{2,6}[_-]){0,3}"
+    r"(?=(?:[A-Za-z]*[0-9]){2})(?=[a-z0-9]*[A-Z])(?=[A-Z0-9]*[a-z])(?![A-Za-z0-9]*[a-z]{7})"
+    r"[A-Za-z0-9]{24,}+(?![+/_.:%@=&?#~-]+[A-Za-z0-9])"
+)
 #: Kinds in the order in which spans with one start are listed: pattern, group that
 #: holds the value, and the least length of that group.
 KINDS = (
@@ -26,7 +33,7 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
     # A bare value without a keyword; it counts as a secret only while few owners have it.
-    ("bare", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}", 0, 24),
+    ("bare", BARE, 0, 24),
 )
 BASE_KINDS = tuple(k[0] for k in KINDS[:3])
 #: Values of this many distinct owners or more are widely copied examples.
@@ -164,14 +171,12 @@ def scan_secrets(
 
 def with_secrets(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
     """The documents with their ``spans``; an empty array where nothing was found."""
-    right = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
-    return (
-        docs.drop("spans")
-        .withColumn("_text_key", F.xxhash64(whole(text)))
-        .join(right, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left")
-        .withColumn("spans", F.coalesce("spans", F.array().cast(right.schema["spans"].dataType)))
-        .drop("_id", "_key", "_text_key")
-    )
+    # The input's columns wait in one, so that none of their names can clash.
+    left = docs.drop("spans").select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64(whole(text)).alias("key"))
+    right = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "spans")
+    here = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key"))
+    none = F.array().cast(right.schema["spans"].dataType)
+    return left.join(right, here, "left").select("row.*", F.coalesce("spans", none).alias("spans"))
 
 
 def redact(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
