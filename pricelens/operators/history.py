@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import week_end
 from pricelens.functions.labels import DIRECTION_DOWN, DIRECTION_UP, direction_label, pct_change
-from pricelens.operators.volatility import label_volatility, volatility_stats
+from pricelens.operators.volatility import label_volatility
 
 
 def direction_history(weekly: DataFrame) -> DataFrame:
@@ -55,20 +55,34 @@ def direction_signal_hit_rate(weekly: DataFrame) -> DataFrame:
 def volatility_history(obs: DataFrame) -> DataFrame:
     """Baseline risk labels of all regions as of the end of every month of the data.
 
-    Daily sums per region are expanded to every later month end (an equi-key
-    expansion bounded by the calendar), so each month's weekly means, with the
-    straddling week cut at the month end, come from one grouped aggregate.
+    Whole weeks are accumulated in order, each once.  A month's end adds the days
+    up to then of the week that it cuts, if any, as one more weekly mean.
     """
-    dated = obs.where(F.col("date").isNotNull() & F.col("region").isNotNull())
-    daily = dated.groupBy("region", F.to_date("date").alias("day")).agg(
+    dated = obs.where(F.col("date").isNotNull() & F.col("region").isNotNull()).withColumn("day", F.to_date("date"))
+    parts = dated.groupBy("region", F.last_day("day").alias("month_end"), week_end(F.col("day")).alias("week_end")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("price_vnd").alias("s"))
+    mean = F.sum("s") / F.sum("n")
+    weeks = parts.groupBy("region", F.col("week_end").alias("at")).agg(mean.alias("avg_price"))
+    cut = parts.where("week_end > month_end").select("region", F.col("month_end").alias("at"), (F.col("s") / F.col("n")).alias("cut"))
     last_month = obs.agg(F.trunc(F.to_date(F.max("date")), "MM").alias("m")).scalar()
-    months = F.sequence(F.trunc(F.col("day"), "MM"), last_month, F.expr("INTERVAL 1 MONTH"))
-    expanded = daily.select("region", "day", "n", "s", F.explode(months).alias("_month")).withColumn(
-        "month_end", F.last_day("_month"))
-    weekly = expanded.groupBy("month_end", "region", week_end(F.col("day")).alias("week_end")).agg(
-        (F.sum("s") / F.sum("n")).alias("avg_price"))
-    stats = volatility_stats(weekly, keys=("month_end",))
+    months = parts.groupBy("region").agg(F.trunc(F.min("month_end"), "MM").alias("first")).select(
+        "region", F.explode(F.sequence("first", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    ends = months.select("region", F.last_day("month").alias("at")).join(cut, ["region", "at"], "left").select(
+        "*", F.lit(True).alias("is_end"))
+    # A week that ends with its month comes first.
+    so_far = Window.partitionBy("region").orderBy("at", F.col("is_end").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    a, n, extra = F.col("avg_price"), F.col("whole"), F.col("cut").isNotNull().cast("long")
+    grown = weeks.unionByName(ends, allowMissingColumns=True).select(
+        "region", "at", "cut", "is_end", F.count(a).over(so_far).alias("whole"), F.avg(a).over(so_far).alias("mean"),
+        F.var_pop(a).over(so_far).alias("spread")).where("is_end")
+    # The sum of squared distances from the mean, with one more value.
+    squares = F.coalesce(F.col("spread") * n, F.lit(0.0)) + F.coalesce(
+        (F.col("cut") - F.col("mean")) ** 2 * n / (n + 1), F.lit(0.0))
+    n_weeks = n + extra
+    stats = grown.select(
+        F.col("at").alias("month_end"), "region", F.when(n_weeks > 1, F.sqrt(squares / (n_weeks - 1))).alias("std_price"),
+        n_weeks.alias("n_weeks"))
     return label_volatility(stats, keys=("month_end",)).select(
         "month_end", "region", "std_price", "n_weeks", "volatility_level")
 

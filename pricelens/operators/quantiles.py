@@ -3,22 +3,25 @@
 Spark's exact ``percentile``/``median`` aggregates hold every distinct value
 of a group in one buffer, and the approximate ones can miss the middle of a
 two-unit (VND and thousands of VND) price mix.  ``value_at_rank`` finds the
-k-th smallest value by histogram refinement: each round counts the values of
+k-th smallest value by histogram refinement over the table of distinct values
+with their counts, which is made in one pass: each round counts the values of
 the current range in a fixed number of buckets (a small grouped aggregate),
 keeps the bucket that holds rank k, and narrows the range to that bucket's
 actual min and max.  Buckets are laid out on ``sign(x) * log1p(|x|)`` so that
 the first rounds cope with values spanning many orders of magnitude; later
-rounds split the narrowed range linearly.  A round reads one column and
-returns at most ``buckets`` rows to the driver.
+rounds split the narrowed range linearly.  A round returns at most ``buckets``
+rows to the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pricelens.session import workspace
+
 BUCKETS = 1024
 
 
@@ -30,13 +33,22 @@ def _log_value(x: float) -> float:
     return math.copysign(math.log1p(abs(x)), x)
 
 
+def value_counts(df: DataFrame, col: str) -> DataFrame:
+    """``x, n``: how often each non-null value of ``col`` occurs, in a written table, so its rows are read once."""
+    workspace(df.sparkSession)
+    return df.select(F.col(col).alias("x")).where("x is not null").groupBy("x").agg(F.count("*").alias("n")).checkpoint()
+
+
 def value_at_rank(df: DataFrame, col: str, rank: int, buckets: int = BUCKETS) -> float:
     """The ``rank``-th smallest (0-based) non-null value of ``col``. Raises if out of range."""
-    x = F.col(col)
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    stats = values.agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    if stats is None or rank < 0 or rank >= stats["n"]:
-        raise ValueError(f"rank {rank} outside 0..{(stats['n'] if stats else 0) - 1}")
+    return counted_value_at(value_counts(df, col), rank, buckets)
+
+
+def counted_value_at(counts: DataFrame, rank: int, buckets: int = BUCKETS) -> float:
+    """The same from a table of :func:`value_counts`."""
+    stats = counts.agg(F.sum("n").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    if rank < 0 or rank >= (stats["n"] or 0):
+        raise ValueError(f"rank {rank} outside 0..{(stats['n'] or 0) - 1}")
     lo, hi, r = stats["lo"], stats["hi"], rank
     linear = False
     # The least and the greatest value fall into different buckets, so every round narrows the range.
@@ -49,69 +61,46 @@ def value_at_rank(df: DataFrame, col: str, rank: int, buckets: int = BUCKETS) ->
             pos = (_log_scale(v) - F.lit(flo)) / F.lit(fhi - flo)
         bucket = F.least(F.floor(pos * buckets), F.lit(buckets - 1)).cast("int")
         hist = (
-            values.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
+            counts.where((v >= F.lit(lo)) & (v <= F.lit(hi)))
             .groupBy(bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("bmin"), F.max("x").alias("bmax"))
+            .agg(F.sum("n").alias("c"), F.count("*").alias("values"), F.min("x").alias("bmin"), F.max("x").alias("bmax"))
             .orderBy("b")
             .collect()
         )
-        seen = 0
-        for row in hist:
-            if r < seen + row["c"]:
-                if row["bmin"] == lo and row["bmax"] == hi:
-                    linear = True
-                lo, hi, r = row["bmin"], row["bmax"], r - seen
-                break
-            seen += row["c"]
-        if row["c"] <= buckets:
-            small = (
-                values.where((F.col("x") >= F.lit(lo)) & (F.col("x") <= F.lit(hi)))
-                .orderBy("x").select("x").collect()
-            )
-            return small[r]["x"]
+        row, r = holding(hist, "c", r)
+        linear = row["bmin"] == lo and row["bmax"] == hi
+        lo, hi = row["bmin"], row["bmax"]
+        if row["values"] <= buckets:
+            few = counts.where((v >= F.lit(lo)) & (v <= F.lit(hi))).orderBy("x").collect()
+            return holding(few, "n", r)[0]["x"]
     return lo
 
 
+def holding(rows: list[Row], size: str, rank: int) -> tuple[Row, int]:
+    """The row that holds ``rank`` when each stands for ``size`` places, and the rank within it."""
+    for row in rows:
+        if rank < row[size]:
+            return row, rank
+        rank -= row[size]
+    raise ValueError("rank beyond the last row")
+
+
 def exact_median(df: DataFrame, col: str) -> tuple[int, float | None]:
     """(count, median) of the non-null values; the median of an even count is the mean of the middle two."""
-    n = df.where(F.col(col).isNotNull()).count()
+    counts = value_counts(df, col)
+    n = counts.agg(F.sum("n")).first()[0] or 0
     if n == 0:
         return 0, None
-    a = value_at_rank(df, col, (n - 1) // 2)
-    b = a if n % 2 == 1 else value_at_rank(df, col, n // 2)
+    a = counted_value_at(counts, (n - 1) // 2)
+    b = a if n % 2 == 1 else counted_value_at(counts, n // 2)
     return n, (a + b) / 2
 
 
 def grouped_exact_median(df: DataFrame, key: str, col: str) -> DataFrame:
-    """Exact median of ``col`` per ``key`` (mean of the two middle values for even counts).
-
-    No group is gathered in one task: rows are range-partitioned on
-    (key, value), so a group holding a large share of the rows is spread over
-    several ranges.  Each row's rank in its group is the number of the group's
-    rows in earlier ranges (a prefix sum over one small row per range and
-    group) plus its position within its own range; the median is read from the
-    rows whose rank is in the middle.  Returns ``key``, ``n`` and ``median``.
-    """
-    from pricelens.session import workspace
+    """``key, n, median``: exact median of ``col`` per ``key`` (mean of the two middle values for even counts).
 
-    workspace(df.sparkSession)
-    values = df.select(F.col(key).alias("_k"), F.col(col).alias("_x")).where(F.col("_x").isNotNull())
-    ranged = (
-        values.repartitionByRange("_k", "_x")
-        .sortWithinPartitions("_k", "_x")
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part", "_k").orderBy("_x")) - 1)
-    counts = ranged.groupBy("_k", "_part").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy("_k").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_k", "_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(Window.partitionBy("_k")).alias("_n"),
-    )
-    ranked = local.join(offsets, ["_k", "_part"]).withColumn("_rank", F.col("_off") + F.col("_pos"))
-    middle = ranked.where(
-        (F.col("_rank") == F.floor((F.col("_n") - 1) / 2)) | (F.col("_rank") == F.floor(F.col("_n") / 2)))
-    return middle.groupBy(F.col("_k").alias(key)).agg(
-        F.first("_n").alias("n"), F.avg("_x").alias("median"))
+    Equal values are counted before groups are put together, so a group costs
+    as much as it has different values, however many rows it holds.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count("*").alias("_n"))
+    return counts.groupBy(key).agg(F.sum("_n").alias("n"), F.percentile(col, 0.5, F.col("_n")).alias("median"))

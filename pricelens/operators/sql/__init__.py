@@ -75,6 +75,8 @@ _PARTS["direction_signal_hit_rate"] = _WEEKLY
 _CONFORMED = _BASE + ("conformed_cte",)
 _PARTS["conform_observations"] = _CONFORMED
 _PARTS["like_for_like_price_index"] = _CONFORMED + ("price_index_cte",)
+_PARTS["seasonal_price_index"] = _CONFORMED + ("price_index_cte",)
+_PARTS["price_margin_report"] = _CONFORMED
 _PARTS["feed_cost_at_sale"] = _CONFORMED
 _PARTS["sheet_revision_history"] = _BASE
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import audits, cleaning, history, reports, selection as sel_ops
+from pricelens.operators import audits, cleaning, history, reports, seasons, selection as sel_ops
 from pricelens.operators.quantiles import exact_median
 from pricelens.operators.selection import VIEW_COLUMNS
 from pricelens.operators.trend import weekly_means as weekly_of
@@ -434,6 +434,14 @@ def price_level_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breaks(catalog.price_index(spark, tables_dir))
 
 
+def seasonal_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.seasonal_price_index(catalog.price_index(spark, tables_dir))
+
+
+def price_margin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return seasons.price_margin_report(catalog.conformed(spark, tables_dir))
+
+
 def feed_cost_at_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.feed import feed_cost_at_sale as with_feed
     return with_feed(catalog.conformed(spark, tables_dir))

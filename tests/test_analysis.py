@@ -19,6 +19,7 @@ from pricelens.operators.price_index import best_runs, like_for_like_index, pric
 from pricelens.operators.publication import published_direction_changes
 from pricelens.operators.revisions import sheet_revision_history
 from pricelens.operators.rollup import daily_price_sketches, price_quantile_rollup
+from pricelens.operators.seasons import price_margin_report, seasonal_price_index
 from tests.sheets import tables_from_csv
 
 OBSERVED = ("sheet_id bigint, line_no int, date timestamp_ntz, market string, region string, egg_type string, "
@@ -119,6 +120,34 @@ def test_feed_price_is_the_latest_known(spark):
         (1, 5, ninth, 60.0, 0.3), (1, 7, None, None, None)]
 
 
+def test_seasons_need_whole_years_of_one_series(spark):
+    def year(region, n, levels, base="2020-01-05"):
+        return [(region, day(base), day(f"{n}-{m:02}-15"), float(p)) for m, p in enumerate(levels, 1)]
+
+    even, june = [100] * 12, [100] * 5 + [210] + [100] * 5 + [90]
+    table = year("R", 2021, even) + year("R", 2022, june) + year("R", 2023, even[:11])
+    # June of 2022 has two weeks, with a mean of 200 together; the year's mean is then 107.5.
+    table.append(("R", day("2020-01-05"), day("2022-06-22"), 190.0))
+    # A new series starts within this year.
+    table += year("S", 2021, even[:11]) + [("S", day("2021-12-05"), day("2021-12-05"), 100.0)]
+    index = spark.createDataFrame(table, "region string, base_week date, week_end date, price_index double")
+    got = {(r.region, r.month): (r.seasonal_index, r.n_years) for r in seasonal_price_index(index).collect()}
+    assert set(got) == {("R", m) for m in range(1, 13)} and {n for _, n in got.values()} == {2}
+    assert math.isclose(got["R", 6][0], 50 * (1 + 200 / 107.5)) and math.isclose(got["R", 12][0], 50 * (1 + 90 / 107.5))
+    assert math.isclose(sum(v for v, _ in got.values()), 1200)
+
+
+def test_margins_use_only_rows_with_both_prices(spark):
+    d, late = dt.datetime(2024, 1, 31, 23), dt.datetime(2024, 2, 1)
+    seen = [
+        (d, "R", 300.0, 200.0, None), (d, "R", 100.0, 300.0, 1000.0), (d, "R", 600.0, 0.0, 400.0), (d, "R", 50.0, None, -1.0),
+        (late, "R", 70.0, None, None), (d, "R", 0.0, 5.0, 5.0), (None, "R", 9.0, 5.0, 5.0), (d, None, 9.0, 5.0, 5.0),
+    ]
+    table = [(1, i, t, "M", r, "Duck", p, b, f, None) for i, (t, r, p, b, f) in enumerate(seen)]
+    assert rows(price_margin_report(spark.createDataFrame(table, CONFORMED))) == [
+        ("R", "Duck", day("2024-01-01"), 2, -50.0, -20.0, 2, 2.0), ("R", "Duck", day("2024-02-01"), 0, None, None, 0, None)]
+
+
 def test_merged_quantiles_are_close(spark):
     rng = random.Random(8)
     start = dt.datetime(2024, 1, 1)
@@ -220,7 +249,8 @@ def test_published_changes_equal_a_report_for_every_day(spark):
 
 
 @pytest.mark.parametrize("build", [
-    like_for_like_index, feed_cost_at_sale, lambda c: price_quantile_rollup(daily_price_sketches(c)),
+    like_for_like_index, feed_cost_at_sale, price_margin_report, lambda c: seasonal_price_index(like_for_like_index(c)),
+    lambda c: price_quantile_rollup(daily_price_sketches(c)),
     lambda c: market_name_matches(market_names(c)), lambda c: price_level_breaks(like_for_like_index(c)),
 ])
 def test_no_observations(spark, build):
