@@ -1,10 +1,11 @@
 """Toxicity by a weighted grammar of clauses.
 
-Words of a clause are read as classes: insult, threat, target, negation and
-reported speech.  Small transducers turn a clause into one of a few patterns, such
-as an insult at a target or an insult that is negated or only reported.  The
-vocabulary of insults and the weight of each pattern are learned from labelled
-documents.
+The first transducer reads a clause into one symbol for each word: insult, threat,
+target, negation, verb of reporting and some small words.  Three more rewrite that
+string one after the other.  Reported speech comes first, then negation, then
+targets; each changes only the insults and threats in its own scope.  So "you are
+not an idiot" is negated and "no, you idiot" is not.  The vocabulary of insults and
+the weight of each resulting pattern are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -35,13 +36,33 @@ INSULTS = ("bastard", "clown", "disgusting", "idiot", "imbecile", "loser", "moro
            "trash", "vermin", "worthless")
 THREATS = ("beat you", "break your", "destroy you", "find you and", "hurt you", "kill you", "kill yourself",
            "make you pay", "shoot you", "stab you")
-TARGETS = frozenset("you your you're yourself u ur he she they them him her these those people".split())
-NEGATIONS = frozenset("not no never nor isn't aren't wasn't don't doesn't didn't nicht kein pas jamais nunca".split())
-REPORTS = frozenset("said says wrote called calls claimed quoted reported insulted sagte dit dijo".split())
+#: Symbols of words.  Any other word is ``w``, a comma or colon ``,``, an insult ``i`` and a threat ``h``.
+WORD_CLASSES = {
+    "t": "you your you're yourself u ur he she they him her them these those people du ihr vous tu usted",
+    "n": "not no never nor isn't aren't wasn't weren't don't doesn't didn't won't can't nicht kein keine pas jamais nunca",
+    "r": "said says say saying wrote writes call called calls calling claimed quoted reported insulted sagte dit dijo",
+    "b": "think thinks thought believe believes mean means",
+    "c": "am is are was were be been being will would going gonna to do does did bist ist es eres est",
+    "a": "a an the such that so really very quite even ein eine un une una",
+    "k": "and but or because und oder aber et ou mais y o pero",
+}
+SYMBOLS = {word: symbol for symbol, known in WORD_CLASSES.items() for word in known.split()}
+
+CLAUSE_END = re.compile(r"[.!?;\n]")
+TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[,:]")
+#: What is said: all that follows a verb of reporting, until the sentence turns to a new target.
+REPORTED = re.compile(r"r,?(?:[^k,]|k(?!t))*")
+#: "..., she said" at the end of a clause, read from there backwards.
+SAID_BEFORE = re.compile(r"w?r[tw]?,[^,]*")
+#: A negation reaches over small words, a belief about a target and what an article opens.
+NEGATED = re.compile(r"n[cab]{0,6}(?:(?<=b)t)?[ca]{0,6}(?:(?<=a)w{1,2})?[ih]+(?:k[ih]+)*")
+#: "You are an idiot", "you utter idiot", "idiots like you".
+TARGETED = re.compile(r"t[cat]{0,6}w{0,2}[ca]{0,3}i+(?:ki+)*|i+w?t")
+#: Rewritten insults and threats.
+QUOTE, DENY, AIM = str.maketrans("ih", "qz"), str.maketrans("ih", "xz"), str.maketrans("i", "u")
 
-CLAUSE_END = re.compile(r"[.!?;:\n]")
-WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 PATTERNS = ("insult", "targeted insult", "negated insult", "reported insult", "threat", "negated or reported threat")
+PATTERN_SYMBOLS = "iuxqhz"
 
 
 class Grammar(NamedTuple):
@@ -64,41 +85,61 @@ def vocabulary(words: tuple[str, ...], stems: tuple[str, ...]) -> ahocorasick.Au
     return automaton
 
 
-def signs(words: str) -> tuple[int, int, int]:
-    """How many targets, negations and verbs of reporting there are."""
-    found = WORD.findall(words)
-    return tuple(sum(word in kind for word in found) for kind in (TARGETS, NEGATIONS, REPORTS))
-
-
-def pattern_of(around: tuple[int, int, int], threat: bool) -> int:
-    """The pattern of an insult or a threat, by the signs in the rest of its clause.
-
-    They count before and after it.  Reporting outranks negation, which outranks a target.
-    """
-    targeted, negated, reported = around
-    if threat:
-        return 5 if negated or reported else 4
-    return 3 if reported else 2 if negated else 1 if targeted else 0
+def spelled(text: str, begin: int, end: int, hits: list[tuple[int, int, str]]) -> str:
+    """The clause from ``begin`` to ``end`` as symbols; a hit is one symbol, however many words it has."""
+    symbols, after = [], 0
+    # Of hits that overlap, the first and longest counts.
+    waiting = sorted(hits, key=lambda hit: (hit[0], -hit[1]), reverse=True)
+    for token in TOKEN.finditer(text, begin, end):
+        while waiting and waiting[-1][0] < after:
+            waiting.pop()
+        if waiting and waiting[-1][0] < token.end():
+            _, after, symbol = waiting.pop()
+            symbols.append(symbol)
+        elif token.start() >= after:
+            word = token[0]
+            symbols.append("," if word in ",:" else SYMBOLS.get(word, "w"))
+    return "".join(symbols)
+
+
+def composed(symbols: str) -> str:
+    """The clause after the transducers of reported speech, negation and targets."""
+    said = SAID_BEFORE.match(symbols[::-1])
+    if said:
+        start = len(symbols) - said.end()
+        symbols = symbols[:start] + symbols[start:].translate(QUOTE)
+    symbols = REPORTED.sub(lambda m: m[0].translate(QUOTE), symbols)
+    symbols = NEGATED.sub(lambda m: m[0].translate(DENY), symbols)
+    return TARGETED.sub(lambda m: m[0].translate(AIM), symbols)
 
 
 def clause_patterns(text: str, grammar: Grammar) -> list[int]:
-    """How many clauses of each pattern the text has.  A clause counts once for each hit."""
-    text = text.lower()
+    """How often the text has each pattern.  Only clauses with an insult or a threat are read."""
+    text = text.lower().replace("\u2019", "'")
     counts = [0] * len(PATTERNS)
-    clause_begin, clause_end, clause_signs = 0, -1, (0, 0, 0)
+    begin, end, hits = 0, -1, []
+
+    def read() -> None:
+        patterns = composed(spelled(text, begin, end, hits))
+        for k, symbol in enumerate(PATTERN_SYMBOLS):
+            counts[k] += patterns.count(symbol)
+
     for last, (length, goes_on, threat) in vocabulary(grammar.words, grammar.stems).iter(text):
-        start, end = last + 1 - length, last + 1
-        if start and text[start - 1].isalnum() or not goes_on and end < len(text) and text[end].isalnum():
+        start, stop = last + 1 - length, last + 1
+        if start and text[start - 1].isalnum() or not goes_on and stop < len(text) and text[stop].isalnum():
             continue
         # Hits come in the order of their ends, and none spans two clauses: each clause is read once.
-        if end > clause_end:
-            while end > clause_end:
-                clause_begin = clause_end + 1
-                close = CLAUSE_END.search(text, clause_begin)
-                clause_end = close.start() if close else len(text)
-            clause_signs = signs(text[clause_begin:clause_end])
-        own = signs(text[start:end])
-        counts[pattern_of(tuple(n - k for n, k in zip(clause_signs, own, strict=True)), threat)] += 1
+        if stop > end:
+            if hits:
+                read()
+                hits = []
+            while stop > end:
+                begin = end + 1
+                close = CLAUSE_END.search(text, begin)
+                end = close.start() if close else len(text)
+        hits.append((start, stop, "h" if threat else "i"))
+    if hits:
+        read()
     return counts
 
 
