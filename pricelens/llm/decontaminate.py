@@ -17,10 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.tables import keep
+
 #: Edits allowed for each 100 characters of an item.
 EDIT_PERCENT = 5
-#: Items are searched in blocks of at most this much text, one pass over the documents each.
+#: Items are searched in blocks of about this much text, and in one pass over the documents for
+#: so many blocks.  This bounds the automata that a worker holds, and each is built once there.
 BLOCK_CHARS = 4_000_000
+BLOCKS_PER_PASS = 2
 
 LEAKS = "array<struct<item_id:bigint, distance:int, end:int>>"
 LEAK_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("end", pa.int32())]))
@@ -68,7 +72,7 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=BLOCKS_PER_PASS)
 def piece_automaton(items: tuple[Item, ...]) -> ahocorasick.Automaton:
     places = defaultdict(list)
     for n, item in enumerate(items):
@@ -119,7 +123,7 @@ def leak_finder(items: tuple[Item, ...]) -> Callable[[pa.Array], pa.Array]:
     return find
 
 
-def item_blocks(items: DataFrame, edit_percent: int) -> list[tuple[Item, ...]]:
+def item_blocks(items: DataFrame, edit_percent: int, block_chars: int) -> list[tuple[Item, ...]]:
     blocks: list[list[Item]] = []
     room = 0
     for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
@@ -128,20 +132,25 @@ def item_blocks(items: DataFrame, edit_percent: int) -> list[tuple[Item, ...]]:
             continue
         if not blocks or len(text) > room:
             blocks.append([])
-            room = BLOCK_CHARS
+            room = block_chars
         blocks[-1].append(Item(row.item_id, text, len(text) * edit_percent // 100))
         room -= len(text)
     return [tuple(block) for block in blocks]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, edit_percent: int = EDIT_PERCENT, text: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, edit_percent: int = EDIT_PERCENT, text: str = "text", block_chars: int = BLOCK_CHARS
+) -> DataFrame:
     """Adds ``leaks`` to every document: each leaked item once, with its best match.
 
     ``items`` (item_id, text) is the benchmark, a query set that is read block by
     block; documents are never shuffled.  Missing and empty texts of either table
     match nothing; repeated items are each reported.
     """
-    found: list[Column] = [
-        F.arrow_udf(leak_finder(block), LEAKS)(F.col(text)) for block in item_blocks(items, edit_percent)
-    ]
-    return docs.withColumn("leaks", F.concat(F.array().cast(LEAKS), *found))
+    blocks = item_blocks(items, edit_percent, block_chars)
+    found: Column = F.array().cast(LEAKS)
+    for n, block in enumerate(blocks):
+        if n and n % BLOCKS_PER_PASS == 0:
+            docs, found = keep(docs.withColumn("leaks", found), "searched-documents"), F.col("leaks")
+        found = F.concat(found, F.arrow_udf(leak_finder(block), LEAKS)(F.col(text)))
+    return docs.withColumn("leaks", found)

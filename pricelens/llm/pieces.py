@@ -154,7 +154,8 @@ class Encoder:
         for at, i in [*self.automaton.iter(chunk), (n, None)]:
             while done < at:  # no more pieces end here
                 done += 1
-                best[done] = max(best[done], best[done - 1] + UNKNOWN_SCORE)
+                if best[done - 1] + UNKNOWN_SCORE > best[done]:
+                    best[done], last[done] = best[done - 1] + UNKNOWN_SCORE, -1
             if i is not None and best[at + 1 - sizes[i]] + scores[i] > best[at + 1]:
                 best[at + 1], last[at + 1] = best[at + 1 - sizes[i]] + scores[i], i
         return last
