@@ -8,19 +8,25 @@ anchors, wherever they stand.
 Words get their anchors by recompression: in a few rounds neighbouring symbols are
 paired and named by the hash of the pair, so equal stretches have equal symbols except
 near their ends.  Bytes get theirs by suffix order: the least suffix in the window.
+
+Neighbouring windows with one anchor travel as one run.  The runs are by far the largest
+intermediate table, so they are shuffled once and only those with an equal elsewhere are
+written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from pricelens.llm.hashing import BYTE_HASHES, U64, byte_units, mixed, part, sums, word_units
+from pricelens.llm.hashing import U64, byte_units, mixed, part, sums, word_units
 from pricelens.llm.tables import keep
 from pricelens.llm.text import whole
 
@@ -32,17 +38,22 @@ LAST = U64((1 << 64) - 1)
 
 
 class Unit(NamedTuple):
-    """How texts are cut, and where in a window its anchor may lie: ``width`` places from ``margin`` on."""
+    """How texts are cut, and where in a window its anchor may lie: ``width`` places from ``margin`` on.
+
+    A run holds at most ``longest`` windows.  The shorter it is, the more text all its
+    windows have in common, and the fewer runs meet others by chance.
+    """
 
     hashes: Callable[[bytes], np.ndarray]
-    order: Callable[[np.ndarray], np.ndarray]
-    split: Callable[[bytes], list[bytes]]
+    order: Callable[[bytes, np.ndarray], np.ndarray]
+    split: Callable[[bytes], Sequence[bytes]]
     glue: bytes
     margin: int
     width: int
+    longest: int
 
 
-def recompressed(units: np.ndarray) -> np.ndarray:
+def recompressed(raw: bytes, units: np.ndarray) -> np.ndarray:
     """Rank of the symbol that starts at each word; the last rank where none starts.
 
     In each round half of all symbols, chosen by hash, may only open a pair and the
@@ -63,21 +74,17 @@ def recompressed(units: np.ndarray) -> np.ndarray:
     return ranks
 
 
-#: The byte that each byte hash stands for.
-HASH_ORDER = np.argsort(BYTE_HASHES)
-
-
-def suffix_order(units: np.ndarray) -> np.ndarray:
+def suffix_order(raw: bytes, units: np.ndarray) -> np.ndarray:
     """The first eight bytes of every suffix as one number, which sorts as the suffixes do."""
-    value = HASH_ORDER[np.searchsorted(BYTE_HASHES[HASH_ORDER], units)].astype(U64)
+    value = np.frombuffer(raw, np.uint8).astype(U64)
     for size in (1, 2, 4):
         after = np.concatenate([value[size:], np.zeros(size, U64)])[: len(value)]
         value = (value << U64(8 * size)) | after
     return value
 
 
-WORDS = Unit(word_units, recompressed, bytes.split, b" ", margin=8, width=27)
-BYTES = Unit(byte_units, suffix_order, lambda raw: [raw[i : i + 1] for i in range(len(raw))], b"", margin=6, width=33)
+WORDS = Unit(word_units, recompressed, bytes.split, b" ", margin=8, width=27, longest=27)
+BYTES = Unit(byte_units, suffix_order, lambda raw: memoryview(raw).cast("c"), b"", margin=0, width=43, longest=22)
 
 
 def leftmost_least(order: np.ndarray, width: int) -> np.ndarray:
@@ -93,17 +100,19 @@ def leftmost_least(order: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_groups(raw: bytes, unit: Unit) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: first start, count, hash around the anchor, hash of the run."""
+    """Runs of windows with one anchor: first start, count, hash of what such windows share, hash of the run."""
     hashes = unit.hashes(raw)
     n = len(hashes) - WINDOW + 1
     if n <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
-    anchor = leftmost_least(unit.order(hashes), unit.width)[unit.margin : unit.margin + n]
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    anchor = leftmost_least(unit.order(raw, hashes), unit.width)[unit.margin : unit.margin + n] - unit.margin
+    # The last start that a run may have, counted from the anchor: equal windows agree on it.
+    last = anchor - (anchor - np.arange(n)) // unit.longest * unit.longest
+    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (last[1:] != last[:-1])]))
     count = np.diff(np.append(first, n))
-    prefix, core = sums(hashes), anchor[first] - unit.margin
-    near = part(prefix, core, core + WINDOW + 1 - unit.width)
-    run = mixed(part(prefix, first, first + count + WINDOW - 1) + (core - first).astype(U64))
+    prefix, anchor, last = sums(hashes), anchor[first], last[first]
+    near = mixed(part(prefix, last, last + WINDOW + 1 - unit.longest) + (anchor - last).astype(U64))
+    run = mixed(part(prefix, first, first + count + WINDOW - 1) + (anchor - first).astype(U64))
     return first, count, near.view(np.int64), run.view(np.int64)
 
 
@@ -116,27 +125,35 @@ def group_batches(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 ids = np.repeat(rows["doc_id"].to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
                 first, count, near, run = (np.concatenate(column) for column in zip(*found, strict=True))
                 yield pa.record_batch(
-                    [pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(count, pa.int32()),
-                     pa.array(near, pa.int64()), pa.array(run, pa.int64())],
-                    names=["doc_id", "first", "count", "near", "run"],
+                    [pa.array(near, pa.int64()), pa.array(run, pa.int64()), pa.array(first * WINDOW + count, pa.int64()),
+                     pa.array(ids, pa.int64())],
+                    names=["near", "run", "place", "doc_id"],
                 )
 
     return find
 
 
+def text_runs(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """Every text with the first starts and the counts of its runs."""
+    runs = batch["runs"]
+    places, ends = runs.values.to_numpy(), runs.offsets.to_numpy()
+    for text, start, end in zip(batch["text"], ends[:-1], ends[1:], strict=True):
+        yield (text.as_py() or "").encode(), places[start:end] // WINDOW, places[start:end] % WINDOW
+
+
 def single_windows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The hash of every window of the given runs."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), batch["text"], batch["runs"].to_pylist(), strict=True):
-                prefix = sums(unit.hashes((text.as_py() or "").encode()))
-                first = np.unique(np.concatenate([np.arange(r["first"], r["first"] + r["count"]) for r in runs]))
-                first = first[first + WINDOW < len(prefix)]
+            for doc_id, (raw, first, count) in zip(batch["doc_id"].to_pylist(), text_runs(batch), strict=True):
+                prefix = sums(unit.hashes(raw))
+                start = np.unique(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
+                start = start[start + WINDOW < len(prefix)]
                 yield pa.record_batch(
-                    [pa.array(np.full(len(first), doc_id), pa.int64()), pa.array(first, pa.int32()),
-                     pa.array(part(prefix, first, first + WINDOW).view(np.int64))],
-                    names=["doc_id", "first", "hash"],
+                    [pa.array(part(prefix, start, start + WINDOW).view(np.int64)), pa.array(start * WINDOW + 1, pa.int64()),
+                     pa.array(np.full(len(start), doc_id), pa.int64())],
+                    names=["hash", "place", "doc_id"],
                 )
 
     return find
@@ -146,16 +163,18 @@ def cut_batches(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch["text"], batch["runs"].to_pylist(), strict=True):
-                parts = unit.split((text.as_py() or "").encode())
-                edge = np.zeros(len(parts) + 1, np.int64)
-                for r in runs or ():
-                    edge[min(r["first"], len(parts))] += 1
-                    edge[min(r["first"] + r["count"] + WINDOW - 1, len(parts))] -= 1
+            for raw, first, count in text_runs(batch):
+                parts = unit.split(raw)
+                n = len(parts)
+                edge = np.bincount(np.minimum(first, n), minlength=n + 1)
+                edge -= np.bincount(np.minimum(first + count + WINDOW - 1, n), minlength=n + 1)
                 gone = np.cumsum(edge)[:-1] > 0
+                turns = np.flatnonzero(np.diff(gone, prepend=True, append=True)).tolist()
+                stays = [parts[start:end] for start, end in zip(turns[::2], turns[1::2], strict=True)]
+                # Stretches of bytes are joined as they are, those of words word by word.
+                kept = unit.glue.join(chain.from_iterable(stays) if unit.glue else stays)
                 spans = int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
-                kept = unit.glue.join([p for p, g in zip(parts, gone.tolist(), strict=True) if not g])
-                rows.append((len(parts), int(gone.sum()), spans, kept))
+                rows.append((n, int(gone.sum()), spans, kept))
             total, removed, spans, kept = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
@@ -175,38 +194,25 @@ def remove_repeats(docs: DataFrame, unit: Unit, text: str = "text") -> DataFrame
     neither searched nor cut.  Rows that share an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole(text).alias("text"))
-    groups = keep(
-        texts.where("doc_id is not null").mapInArrow(
-            group_batches(unit), "doc_id long, first int, count int, near long, run long"
-        ),
-        "window-groups",
+    groups = texts.where("doc_id is not null").mapInArrow(
+        group_batches(unit), "near long, run long, place long, doc_id long"
     )
-    places = (
-        groups.groupBy("near")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("run").alias("a"), F.max("run").alias("b"))
-        .where("low < high")
-        .select("near", (F.col("a") != F.col("b")).alias("varied"))
+    equal, alike = W.partitionBy("near", "run"), W.partitionBy("near")
+    # One shuffle and one sort serve both: equal runs lie next to each other among those alike.
+    met = (
+        groups.repartition("near")
+        .withColumn("copy", F.col("doc_id") > F.min("doc_id").over(equal))
+        .withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
+        .withColumn("varied", F.min("run").over(alike) < F.max("run").over(alike))
     )
-    shared = keep(groups.join(places, "near").drop("near"), "shared-windows")
-    known = shared.join(shared.groupBy("run").agg(F.min("doc_id").alias("earliest")), "run")
-    copied = known.where("doc_id > earliest").select("doc_id", "first", "count")
+    known = keep(met.where("copy or (shared and varied)").select("doc_id", "place", "copy"), "shared-windows")
     # Runs that differ can still share windows; the first document of each run stands for its copies.
-    unsure = (
-        known.where("varied and doc_id = earliest")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    )
-    single = keep(
-        texts.join(unsure, "doc_id").mapInArrow(single_windows(unit), "doc_id long, first int, hash long"), "single-windows"
-    )
-    repeated = single.join(
-        single.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"), "hash"
-    ).where("doc_id > low")
-    runs = (
-        copied.unionAll(repeated.select("doc_id", "first", F.lit(1).alias("count")))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    )
+    unsure = known.where("not copy").groupBy("doc_id").agg(F.collect_list("place").alias("runs"))
+    single = texts.join(unsure, "doc_id").mapInArrow(single_windows(unit), "hash long, place long, doc_id long")
+    copy = F.col("doc_id") > F.min("doc_id").over(W.partitionBy("hash"))
+    repeated = keep(single.withColumn("copy", copy).where("copy").select("doc_id", "place"), "repeated-windows")
+    runs = known.where("copy").select("doc_id", "place").unionAll(repeated).groupBy("doc_id").agg(
+        F.collect_list("place").alias("runs"))
     return texts.join(runs, "doc_id", "left").mapInArrow(
         cut_batches(unit), "doc_id long, n_units long, n_removed long, n_spans long, kept binary"
     )
