@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 from pricelens.llm.tables import keep
 from pricelens.llm.text import whole
 
-#: Different group sizes that are packed at most.  With more of them, groups below
-#: total / MAX_SIZES travel in crates, each with the groups of one hash value.
-MAX_SIZES = 100_000
-#: Rows that one task numbers.
-ROWS_PER_CHUNK = 100_000
-
 
 @dataclass
 class Node:
@@ -160,22 +154,15 @@ def pack_evenly(sizes: Sequence[tuple[int, int]], n_shards: int) -> list[list[tu
     return whole_sizes
 
 
-def shard_groups(rows: DataFrame, n_shards: int, max_sizes: int = MAX_SIZES) -> DataFrame:
+def shard_groups(rows: DataFrame, n_shards: int) -> DataFrame:
     """Adds ``shard`` and ``slot`` to rows ``doc_id, size, group``; a group (a long) shares a shard.
 
-    Slots count the rows of a shard from 0 without gaps.  ``rows`` is read more than
-    once, so it should be a written table.  Sizes are at least 1.
+    Slots count the rows of a shard from 0 without gaps, in order of ``doc_id``.  ``rows``
+    is read more than once, so it should be a written table.  Sizes are at least 1.
     """
-    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    chunks = n_rows // ROWS_PER_CHUNK + 1
-    groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
-    crate = F.col("group")
-    if groups.agg(F.count_distinct("bytes")).first()[0] > max_sizes:
-        crate = F.when(F.col("bytes") >= total / max_sizes, crate).otherwise(F.pmod("group", F.lit(max_sizes)))
-    groups = keep(groups.select("group", "bytes", crate.alias("crate")), "document-groups")
-    crates = groups.groupBy("crate").agg(F.sum("bytes").alias("bytes"))
-    # At most 2 * max_sizes rows.
-    sizes = [tuple(r) for r in crates.groupBy("bytes").count().orderBy(F.desc("bytes")).collect()]
+    groups = keep(rows.groupBy("group").agg(F.sum("size").alias("bytes")), "document-groups")
+    # Different sizes add up to the total at most, so there are fewer than the root of twice the total.
+    sizes = [tuple(r) for r in groups.groupBy("bytes").count().orderBy(F.desc("bytes")).collect()]
     placed = []
     for (size, _), own in zip(sizes, pack_evenly(sizes, n_shards), strict=True):
         first = 0
@@ -184,27 +171,29 @@ def shard_groups(rows: DataFrame, n_shards: int, max_sizes: int = MAX_SIZES) ->
             first += count
     # One row for each size, and one more for each time that a shard is full.
     places = rows.sparkSession.createDataFrame(placed, "bytes long, first long, end long, shard int")
-    ranked = numbered(crates, "bytes", "crate", chunks, "rank")
-    chosen = ranked.join(F.broadcast(places), "bytes").where("rank >= first and rank < end").select("crate", "shard")
-    sharded = rows.join(groups.join(chosen, "crate").select("group", "shard"), "group").drop("group")
-    return numbered(sharded, "shard", "doc_id", chunks, "slot")
+    ranked = numbered(groups, "bytes", "group", "rank")
+    chosen = ranked.join(F.broadcast(places), "bytes").where("rank >= first and rank < end").select("group", "shard")
+    return numbered(rows.join(chosen, "group").drop("group"), "shard", "doc_id", "slot")
+
 
+def numbered(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Numbers the rows of each ``key`` from 0 by ``order``, however many tasks share them.
 
-def numbered(rows: DataFrame, key: str, order: str, chunks: int, name: str) -> DataFrame:
-    """Numbers the rows of each ``key`` from 0 in chunks, each of which starts where the one before ends."""
-    chunked = rows.withColumn("_chunk", F.pmod(F.xxhash64(order), F.lit(chunks)))
-    before = W.partitionBy(key).orderBy("_chunk").rowsBetween(W.unboundedPreceding, -1)
+    The rows are dealt by range and written, so each part starts where the one before ends.
+    """
+    ranges = keep(rows.repartitionByRange(key, order).withColumn("_part", F.spark_partition_id()), f"{name}-ranges")
+    before = W.partitionBy(key).orderBy("_part").rowsBetween(W.unboundedPreceding, -1)
     starts = (
-        chunked.groupBy(key, "_chunk")
+        ranges.groupBy(key, "_part")
         .agg(F.count("*").alias("n"))
-        .select(key, "_chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+        .select(key, "_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
     )
-    within = F.row_number().over(W.partitionBy(key, "_chunk").orderBy(order))
+    within = F.row_number().over(W.partitionBy(key, "_part").orderBy(order))
     return (
-        chunked.withColumn("_n", within)
-        .join(starts, [key, "_chunk"])
+        ranges.withColumn("_n", within)
+        .join(starts, [key, "_part"])
         .withColumn(name, (F.col("_start") + F.col("_n") - 1).cast("long"))
-        .drop("_chunk", "_n", "_start")
+        .drop("_part", "_n", "_start")
     )
 
 
