@@ -3,6 +3,7 @@
 import pytest
 
 from pricelens.operators import reports
+from pricelens.operators.audits import duplicate_observations
 from pricelens.operators.cleaning import clean_price_sheets, staged_from_deliveries, staged_lines
 from pricelens.sources.deliveries import latest_sheet_deliveries
 from pricelens.operators.selection import Selection
@@ -64,3 +65,11 @@ def test_scan_reads_only_needed_columns(spark, obs):
 def test_lazy_cleaning_has_no_python(spark, sf_small):
     t = load_price_tables(spark, sf_small)
     assert not any(node in plan_of(clean_price_sheets(t.sheets, t.lines)) for node in PYTHON_NODES)
+
+
+def test_duplicates_shuffle_whole_rows_once(spark):
+    rows = [(1, 1, "North", None, 5.0), (1, 2, "North", None, 5.0), (2, 1, "North", None, 5.0), (2, 2, None, None, 5.0)]
+    obs = spark.createDataFrame(rows, "sheet_id bigint, line_no int, region string, date timestamp_ntz, price_vnd double")
+    groups = duplicate_observations(obs)
+    assert plan_of(groups).count("Exchange") == 1
+    assert [tuple(r) for r in groups.collect()] == [(1, 1, 3, 2, None, "North", 5.0)]
