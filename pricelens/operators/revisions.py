@@ -20,17 +20,19 @@ def delivery_chain(sheets: DataFrame) -> DataFrame:
 def line_changes(body: DataFrame, chain: DataFrame) -> DataFrame:
     """``sheet_id, n_added, n_removed, n_changed`` of deliveries that follow or precede another.
 
-    Only the lines of files with several deliveries are moved.  The versions of
-    one line number are compared with their neighbours in the chain; a line
-    that the next delivery lacks counts as removed there.
+    Only the lines of files with several deliveries are compared.  Joining them to
+    their files may move every line, so a line travels as a digest of its cells.
+    The versions of one line number are compared with their neighbours in the
+    chain; a line that the next delivery lacks counts as removed there.
     """
+    digest = F.unhex(F.md5(F.to_json("cells"))).alias("digest")
     several = chain.where(F.col("prev_sheet_id").isNotNull() | F.col("_next_sheet_id").isNotNull())
-    lines = body.join(several, "sheet_id").dropDuplicates(["sheet_id", "line_no"])
+    lines = body.select("sheet_id", "line_no", digest).join(several, "sheet_id").dropDuplicates(["sheet_id", "line_no"])
     versions = Window.partitionBy("file_path", "line_no").orderBy("revision")
     compared = lines.select(
         "sheet_id", "_next_sheet_id",
         (F.lag("sheet_id").over(versions).eqNullSafe(F.col("prev_sheet_id")) & F.col("prev_sheet_id").isNotNull()).alias("kept"),
-        (F.lag("cells").over(versions) != F.col("cells")).alias("differs"),
+        (F.lag("digest").over(versions) != F.col("digest")).alias("differs"),
         (~F.lead("sheet_id").over(versions).eqNullSafe(F.col("_next_sheet_id"))).alias("dropped"),
     )
     events = compared.select(F.inline(F.array(

@@ -6,10 +6,12 @@ from pricelens.operators import reports
 from pricelens.operators.audits import duplicate_observations
 from pricelens.operators.cleaning import clean_price_sheets, staged_from_deliveries, staged_lines
 from pricelens.sources.deliveries import latest_sheet_deliveries
+from pricelens.operators.revisions import sheet_revision_history
 from pricelens.operators.selection import Selection
 from pricelens.plans import catalog
 from pricelens.plans.selections import SelectionReports
 from pricelens.sources.tables import load_price_tables
+from tests.sheets import LINES_SCHEMA, SHEETS_SCHEMA, T0
 
 
 def plan_of(df) -> str:
@@ -73,3 +75,13 @@ def test_duplicates_shuffle_whole_rows_once(spark):
     groups = duplicate_observations(obs)
     assert plan_of(groups).count("Exchange") == 1
     assert [tuple(r) for r in groups.collect()] == [(1, 1, 3, 2, None, "North", 5.0)]
+
+
+def test_revisions_compare_lines_without_moving_their_cells(spark):
+    sheets = spark.createDataFrame([(1, "a.csv", T0, None, "survey"), (2, "a.csv", T0, None, "survey")], SHEETS_SCHEMA)
+    lines = spark.createDataFrame(
+        [(1, 1, ["ab", "c"]), (2, 1, ["a", "bc"]), (1, 2, ["a", ""]), (2, 2, ["a"]), (1, 3, ["a,b"]), (2, 3, ["a,b"])], LINES_SCHEMA)
+    history = sheet_revision_history(sheets, lines)
+    moved = [ln for ln in plan_of(history).split("\n") if "Aggregate(" in ln or "Window " in ln]
+    assert moved and not any("cells" in ln for ln in moved)
+    assert [(r["n_added"], r["n_removed"], r["n_changed"]) for r in history.orderBy("sheet_id").collect()] == [(3, 0, 0), (0, 0, 2)]
